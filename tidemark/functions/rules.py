@@ -54,6 +54,19 @@ def _condition(spec: RuleSpec) -> Column:
     return spec()
 
 
+def passes_all(rules: Mapping[str, RuleSpec]) -> Column:
+    """True when the row satisfies every rule (a NULL result counts as broken).
+
+    A plain conjunction short-circuits and builds no array, so selecting the
+    valid rows, by far the most common case, stays cheap.
+    """
+    out = None
+    for cond in rules.values():
+        c = F.coalesce(_condition(cond), F.lit(False))
+        out = c if out is None else out & c
+    return out if out is not None else F.lit(True)
+
+
 def failed_rules(rules: Mapping[str, RuleSpec]) -> Column:
     """Array of the names of broken rules, in the mapping's order."""
     checks = [

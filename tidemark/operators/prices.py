@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.config import DEFAULT_MARKET, Market
 from tidemark.functions.casts import iso_date, safe_cast
 from tidemark.functions.periods import period_start, period_start_wall_clock
-from tidemark.functions.rules import RuleSpec, failed_rules, price_rules
+from tidemark.functions.rules import RuleSpec, failed_rules, passes_all, price_rules
 
 PRICE_KEY = ("trading_date", "trading_period", "poc")
 # Version order of a price row: load time, then source path, then the value.
@@ -46,10 +46,10 @@ def check_rules(df: DataFrame, rules: Mapping[str, RuleSpec] | None = None) -> D
 
 def split_by_rules(df: DataFrame, rules: Mapping[str, RuleSpec] | None = None
                    ) -> tuple[DataFrame, DataFrame]:
-    """(valid rows without the rule column, rejected rows with it)."""
-    checked = check_rules(df, rules)
-    valid = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
-    rejected = checked.where(F.size("failed_rules") > 0)
+    """(valid rows, rejected rows with the names of the rules they broke)."""
+    r = rules if rules is not None else price_rules()
+    valid = df.where(passes_all(r))
+    rejected = df.where(~passes_all(r)).withColumn("failed_rules", failed_rules(r))
     return valid, rejected
 
 
@@ -84,15 +84,22 @@ def checked_prices(raw: DataFrame, rules: Mapping[str, RuleSpec] | None = None)
     return check_rules(type_prices(raw), rules)
 
 
+def _rules(rules: Mapping[str, RuleSpec] | None) -> Mapping[str, RuleSpec]:
+    return rules if rules is not None else price_rules()
+
+
 def quarantined_prices(raw: DataFrame, rules: Mapping[str, RuleSpec] | None = None) -> DataFrame:
-    """Rejected rows as the quarantine holds them."""
-    return (checked_prices(raw, rules).where(F.size("failed_rules") > 0)
+    """Rejected rows as the quarantine holds them; the rule list is built only
+    for rows that break at least one rule."""
+    r = _rules(rules)
+    return (type_prices(raw).where(~passes_all(r))
+            .withColumn("failed_rules", failed_rules(r))
             .select(*QUARANTINE_COLUMNS))
 
 
 def valid_prices(raw: DataFrame, rules: Mapping[str, RuleSpec] | None = None) -> DataFrame:
-    return (checked_prices(raw, rules).where(F.size("failed_rules") == 0)
-            .select(*TYPED_COLUMNS))
+    """Typed rows that pass every rule."""
+    return type_prices(raw).where(passes_all(_rules(rules))).select(*TYPED_COLUMNS)
 
 
 def clean_prices(raw: DataFrame, market: Market = DEFAULT_MARKET,
