@@ -12,6 +12,7 @@ RAW = ("TradingDate string, TradingPeriod string, PointOfConnection string, "
 
 
 def raw(spark, rows):
+    # Made-up delivered rows for the tests; prices and codes are invented.
     full = [r + ("/landing/prices/202507_FinalEnergyPrices.csv.gz", T0) if len(r) == 4 else r
             for r in rows]
     return spark.createDataFrame(full, RAW)
@@ -74,6 +75,7 @@ def test_valid_plus_rejected_is_input(spark):
 
 
 def _typed(spark, rows):
+    # Made-up typed rows for the tests.
     return spark.createDataFrame(rows, "trading_date date, trading_period int, poc string, "
                                        "price_nzd_mwh double, source_file string, ingested_at timestamp")
 
