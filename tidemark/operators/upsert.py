@@ -54,12 +54,23 @@ def read_quarantine_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_TABLE_SCHEMA).parquet(path).select(*QUARANTINE_COLUMNS)
 
 
+LAYOUT_ORDER = (MONTH, "poc", "trading_date", "trading_period")
+
+
+def _laid_out(df: DataFrame) -> DataFrame:
+    """Range-partition by (month, node, date, period) and sort within tasks.
+
+    Range boundaries come from a sample, so a month or a node holding a large
+    share of the rows is split over several tasks instead of landing in one,
+    and each task writes a few files of contiguous nodes and dates, which keeps
+    node and date filters able to skip row groups.
+    """
+    return df.repartitionByRange(*LAYOUT_ORDER).sortWithinPartitions(*LAYOUT_ORDER)
+
+
 def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Replace the whole clean table, laid out by month and sorted by node and date
-    inside each file so node and date filters skip row groups."""
-    (clean.withColumn(MONTH, month_start("trading_date"))
-     .repartition(MONTH)
-     .sortWithinPartitions(MONTH, "poc", "trading_date", "trading_period")
+    """Replace the whole clean table, laid out by month."""
+    (_laid_out(clean.withColumn(MONTH, month_start("trading_date")))
      .write.mode("overwrite").partitionBy(MONTH).parquet(path))
 
 
@@ -86,9 +97,7 @@ def merge_versions(spark: SparkSession, table_path: str, updates: DataFrame,
                .where(F.col(MONTH).isin(months)))
     changes = _changes(batch, current) if with_changes else None
     merged = latest_per_key(current.unionByName(batch))
-    (merged.repartition(MONTH)
-     .sortWithinPartitions(MONTH, "poc", "trading_date", "trading_period")
-     .write.mode("overwrite").partitionBy(MONTH).parquet(staging_path))
+    _laid_out(merged).write.mode("overwrite").partitionBy(MONTH).parquet(staging_path)
     staged = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(staging_path)
     _dynamic_overwrite(staged, table_path, MONTH)
     return changes
