@@ -24,19 +24,26 @@ def period_completeness(clean: DataFrame, market: Market = DEFAULT_MARKET) -> Da
 def strict_period_completeness(clean: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Per node and day, clean periods against the real length of the local day.
 
-    The clean table holds one row per (date, period, node), so plain counts
-    are distinct-period counts and no distinct aggregation is needed.
+    Clean periods are whole numbers from 1 to 50 (a quality rule), so each
+    (node, day) folds its periods into one 64-bit mask with a plain ``bit_or``
+    aggregate.  The day length, which needs time-zone work, is then computed
+    once per group instead of once per row, and the counts are bit counts:
+    distinct periods, periods above the day's length, and periods of the day
+    that are present.
     """
-    expected = day_periods("trading_date", market.zone, market.period_seconds)
-    period = F.col("trading_period")
-    per_day = (clean.select("poc", "trading_date", "trading_period", expected.alias("expected"))
-               .groupBy("poc", "trading_date", "expected")
-               .agg(F.count(F.lit(1)).alias("periods"),
-                    F.count_if(period > F.col("expected")).alias("extra_periods"),
-                    F.count_if(period.between(F.lit(1), F.col("expected"))).alias("_in_day")))
-    return (per_day.where((F.col("periods") != F.col("expected")) | (F.col("extra_periods") > 0))
-            .select("poc", "trading_date", "periods", "expected", "extra_periods",
-                    (F.col("expected") - F.col("_in_day")).cast("long").alias("missing_periods")))
+    mask = F.bit_or(F.expr("shiftleft(1L, trading_period)"))
+    per_day = (clean.groupBy("poc", "trading_date").agg(mask.alias("_mask"))
+               .withColumn("expected", day_periods("trading_date", market.zone,
+                                                   market.period_seconds)))
+    # Bits 1..expected set: (2^(expected+1) - 1) without bit 0.
+    in_day_bits = F.expr("shiftleft(1L, expected + 1) - 2")
+    periods = F.bit_count("_mask").cast("long")
+    in_day = F.bit_count(F.col("_mask").bitwiseAND(in_day_bits)).cast("long")
+    extra = periods - in_day
+    return (per_day.where((periods != F.col("expected")) | (extra > 0))
+            .select("poc", "trading_date", periods.alias("periods"), "expected",
+                    extra.alias("extra_periods"),
+                    (F.col("expected") - in_day).cast("long").alias("missing_periods")))
 
 
 def dst_transition_days(clean: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
