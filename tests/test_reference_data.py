@@ -35,14 +35,14 @@ def _write(path, text):
 
 def test_nested_folder_and_glob(spark, tmp_path):
     hydro = tmp_path / "hydro"
-    _write(str(hydro / "hydro" / "SI_TKA_Storage_LakeTekapo.csv"), "Date,Active storage (Mm³)\n2024-01-01,500\n")
-    _write(str(hydro / "hydro" / "FileIndex_Storage.csv"), "SiteCode,Description\nTKA,Lake Tekapo\n")
+    _write(str(hydro / "hydro" / "SI_TRN_Storage_LakeTarn.csv"), "Date,Active storage (Mm³)\n2024-01-01,500\n")
+    _write(str(hydro / "hydro" / "FileIndex_Storage.csv"), "SiteCode,Description\nTRN,Lake Tarn\n")
     df = read_reference_csv(spark, str(hydro), "*_Storage_*.csv")
     rows = df.collect()
     assert len(rows) == 1 and rows[0]["active_storage_mm3"] == "500"
-    assert rows[0]["_source_file"].endswith("hydro/hydro/SI_TKA_Storage_LakeTekapo.csv")
+    assert rows[0]["_source_file"].endswith("hydro/hydro/SI_TRN_Storage_LakeTarn.csv")
     scan = files.lake_file_scan(spark, str(hydro)).collect()
-    assert [(r.rows, r.site_code) for r in scan] == [(1, "TKA")]
+    assert [(r.rows, r.site_code) for r in scan] == [(1, "TRN")]
 
 
 def test_no_matching_file_is_a_clear_error(spark, tmp_path):
@@ -53,9 +53,9 @@ def test_no_matching_file_is_a_clear_error(spark, tmp_path):
 
 def test_reordered_header_is_reported(spark, tmp_path):
     _write(str(tmp_path / "p" / "a.csv"),
-           "TradingDate,TradingPeriod,PointOfConnection,DollarsPerMegawattHour\n2025-07-01,1,OTA2201,1\n")
+           "TradingDate,TradingPeriod,PointOfConnection,DollarsPerMegawattHour\n2025-07-01,1,NDA2201,1\n")
     _write(str(tmp_path / "p" / "b.csv"),
-           "TradingPeriod,TradingDate,PointOfConnection,DollarsPerMegawattHour\n1,2025-07-01,OTA2201,1\n")
+           "TradingPeriod,TradingDate,PointOfConnection,DollarsPerMegawattHour\n1,2025-07-01,NDA2201,1\n")
     got = {os.path.basename(r.source_file): r.header_ok
            for r in files.price_header_check(spark, str(tmp_path / "p")).collect()}
     assert got == {"a.csv": True, "b.csv": False}
@@ -67,14 +67,14 @@ GRID = ("poccode string, currentflag string, island string, zone string, "
 
 def test_current_grid_point_wins(spark):
     # Made-up supply point records for the test.
-    rows = [("OTA2201", "0", "NI", "UNI", "Old region", "old", None, None),
-            ("OTA2201", "1", "NI", "UNI", "Auckland", "OTAHUHU", "1766000", "5910000"),
-            ("BEN2201", "1", "SI", "LSI", "Waitaki", "BENMORE", "1420000", "5070000"),
+    rows = [("NDA2201", "0", "NI", "UNI", "Old region", "old", None, None),
+            ("NDA2201", "1", "NI", "UNI", "Northern", "NDA CENTRAL", "1766000", "5910000"),
+            ("SDB2201", "1", "SI", "LSI", "Valley", "SDB SOUTH", "1420000", "5070000"),
             (" abc1101 ", None, "NI", "UNI", "X", "lower case code kept", "", None),
             ("", "1", "NI", "UNI", "X", "no code", None, None)]
     got = {r.poc: r for r in dimensions.resolve_grid_points(spark.createDataFrame(rows, GRID)).collect()}
-    assert set(got) == {"OTA2201", "BEN2201", "abc1101"}
-    assert got["OTA2201"].region == "Auckland" and got["OTA2201"].nztm_easting == 1766000.0
+    assert set(got) == {"NDA2201", "SDB2201", "abc1101"}
+    assert got["NDA2201"].region == "Northern" and got["NDA2201"].nztm_easting == 1766000.0
 
 
 def test_tied_current_records_break_on_coordinates_then_region(spark):
@@ -88,20 +88,20 @@ def test_tied_current_records_break_on_coordinates_then_region(spark):
 def test_lake_consolidation_and_repeated_index_row(spark):
     # Made-up readings and index rows for the test.
     readings = spark.createDataFrame(
-        [("2024-01-01", "300", "500", "1", "/h/SI_TKA_Storage_L.csv"),
-         ("2024-01-01", None, "700", "3", "/h/SI_TKA_Storage_L.csv"),
-         ("bad", "1", "1", "1", "/h/SI_TKA_Storage_L.csv"),
-         ("2024-01-02", "1", "-", "1", "/h/SI_TKA_Storage_L.csv"),
+        [("2024-01-01", "300", "500", "1", "/h/SI_TRN_Storage_L.csv"),
+         ("2024-01-01", None, "700", "3", "/h/SI_TRN_Storage_L.csv"),
+         ("bad", "1", "1", "1", "/h/SI_TRN_Storage_L.csv"),
+         ("2024-01-02", "1", "-", "1", "/h/SI_TRN_Storage_L.csv"),
          ("2024-01-01", "1", "5", "2", "/h/manual_Storage_x.csv")],
         "readingdate string, lakelevelmetres string, activestoragemm3 string, qualitycode string, "
         "_source_file string")
     sites = spark.createDataFrame(
-        [("TKA", "Lake Tekapo", "Waitaki", "SI", "/h/i.csv"), ("TKA", "Lake Tekapo", "Waitaki", "SI", "/h/i.csv")],
+        [("TRN", "Lake Tarn", "Valley", "SI", "/h/i.csv"), ("TRN", "Lake Tarn", "Valley", "SI", "/h/i.csv")],
         "sitecode string, description string, plantgroup string, island string, _source_file string")
     got = {r.site_code: r for r in dimensions.consolidate_lakes(readings, sites).collect()}
-    assert set(got) == {"TKA", ""}
-    assert got["TKA"].storage_mm3 == 600.0 and got["TKA"].lake_level_m == 300.0
-    assert got["TKA"].quality_code == 3 and got["TKA"].lake == "Lake Tekapo"
+    assert set(got) == {"TRN", ""}
+    assert got["TRN"].storage_mm3 == 600.0 and got["TRN"].lake_level_m == 300.0
+    assert got["TRN"].quality_code == 3 and got["TRN"].lake == "Lake Tarn"
     assert got[""].lake is None
 
 
