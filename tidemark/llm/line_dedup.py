@@ -23,7 +23,7 @@ def _place() -> Column:
 
 
 def _words(line: str) -> Column:
-    return F.split(F.trim(line), r"\s+")
+    return F.split(F.trim(line), " ")
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -42,13 +42,11 @@ def _halves(min_words: int) -> list[Column]:
 
     One changed word leaves one of the two as it is.
     """
-    words = _words("line")
-    count = F.size(words)
     found = []
-    for n in (F.floor((count - 2) / 2).cast("int"), F.floor(count / 2).cast("int")):
-        found += [F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), n)),
-                  F.xxhash64(F.lit(1), n, F.slice(words, count - n + 1, n))]
-    near = F.col("long_enough") & (count >= min_words)
+    for n in ("int((words - 2) / 2)", "int(words / 2)"):
+        found += [F.expr(f"xxhash64(0, {n}, substring_index(trim(line), ' ', {n}))"),
+                  F.expr(f"xxhash64(1, {n}, substring_index(trim(line), ' ', -{n}))")]
+    near = F.col("long_enough") & (F.col("words") >= min_words)
     return [F.min(F.when(near, half)).alias(f"half_{i}") for i, half in enumerate(found)]
 
 
@@ -120,12 +118,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 20, min_words: int =
 
     Lines of ``min_chars`` characters go if an earlier line is equal.  Lines of
     ``min_words`` words also go if an earlier one of as many becomes equal by
-    inserting, deleting or replacing one word.  Earlier means a smaller (doc_id,
+    inserting, deleting or replacing one word between spaces.  Earlier means a smaller (doc_id,
     text key, line number); a NULL id comes first.  NULL texts stay NULL, equal
     rows are treated alike, and of a repeated document an empty text may remain.
     """
     lines = _lines(docs, min_chars)
-    distinct = stored(lines.groupBy("h1", "h2").agg(
+    counted = lines.withColumn("words", F.expr("length(trim(line)) - length(replace(trim(line), ' ', '')) + 1"))
+    distinct = stored(counted.groupBy("h1", "h2").agg(
         F.count("*").alias("n"), F.min(_place()).alias("place"), *_halves(min_words)), "distinct-lines")
     near = _near_repeats(distinct, lines).withColumn("near", F.lit(True))
     repeated = stored(distinct.select("h1", "h2", "n", "place").join(near, ["h1", "h2"], "left")
