@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,32 +22,29 @@ def sentences(text: str) -> list[str]:
     """The text cut into sentences, with the white space after them; joined they give the text."""
     found, at = [], 0
     for end in [*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]:
-        sentence = text[at:end]
-        if len(sentence) > 2 * LONGEST_SENTENCE:
-            starts = [m.start() for m in _WORDS.finditer(sentence)][LONGEST_SENTENCE::LONGEST_SENTENCE]
-            for start in starts:
-                found.append(text[at:at + start - (at - (end - len(sentence)))])
-                at = end - len(sentence) + start
-        if at < end:
-            found.append(text[at:end])
-            at = end
-    return found
-
-
-def spans(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int, int, str]]:
-    """(first sentence, sentences, words) of the shortest long enough run from each sentence on."""
-    words = [" ".join(s.lower().split()) for s in sentences(text)]
-    sizes = [w.count(" ") + 1 if w else 0 for w in words]
+        sentence, at = text[at:end], end
+        if sentence.count(" ") < LONGEST_SENTENCE:
+            found.append(sentence)
+            continue
+        starts = [m.start() for m in _WORDS.finditer(sentence)][::LONGEST_SENTENCE]
+        found += [sentence[a:b] for a, b in zip([0, *starts[1:]], [*starts[1:], len(sentence)])]
+    return [s for s in found if s]
+
+
+def spans(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int, int, int]]:
+    """(first sentence, sentences, hash) of the shortest long enough run from each sentence on."""
+    words = [s.lower().split() for s in sentences(text)]
+    hashes = [xxhash.xxh3_64_digest(" ".join(w)) for w in words]
     end = held = 0
-    for first in range(len(words)):
+    for first, own in enumerate(words):
         while end < len(words) and (held < min_words or end - first < min_sentences):
-            held += sizes[end]
+            held += len(words[end])
             end += 1
         if held < min_words or end - first < min_sentences:
             return
-        if sizes[first]:
-            yield first, end - first, " ".join(words[first:end])
-        held -= sizes[first]
+        if own:
+            yield first, end - first, xxhash.xxh3_64_intdigest(b"".join(hashes[first:end])) - 2**63
+        held -= len(own)
 
 
 def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 24) -> DataFrame:
@@ -58,14 +56,12 @@ def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 24)
     """
     def hashes(batches):
         import pyarrow as pa
-        import xxhash
 
         for batch in batches:
             ids, keys, texts = (batch.column(i) for i in range(3))
             rows = []
             for i, text in enumerate(texts):
-                rows += [(i, first, n, xxhash.xxh3_64_intdigest(words) - 2**63)
-                         for first, n, words in spans(text.as_py(), min_sentences, min_words)]
+                rows += [(i, *span) for span in spans(text.as_py(), min_sentences, min_words)]
                 if len(rows) > 100_000 or i + 1 == len(texts) and rows:
                     row, first, n, span = (pa.array(x) for x in zip(*rows))
                     yield pa.RecordBatch.from_arrays(

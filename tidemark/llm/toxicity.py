@@ -48,8 +48,7 @@ class Model(NamedTuple):
 
         flat, which = _flat(rows)
         linear = np.bincount(which, self.weights[flat], len(rows))
-        sums = np.zeros((len(rows), self.factors.shape[1]))
-        np.add.at(sums, which, self.factors[flat])
+        sums = _summed(self.factors[flat], which, len(rows))
         squares = np.bincount(which, (self.factors[flat] ** 2).sum(axis=1), len(rows))
         total = self.bias + linear + ((sums ** 2).sum(axis=1) - squares) / 2
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
@@ -62,6 +61,13 @@ def _flat(rows: list[list[int]]):
             np.repeat(np.arange(len(rows)), [len(row) for row in rows]))
 
 
+def _summed(values, groups, n: int):
+    """Sums of the rows of ``values`` by group."""
+    import numpy as np
+
+    return np.stack([np.bincount(groups, column, n) for column in values.T], axis=1)
+
+
 def fit_machine(buckets: list[int], rows: list[list[int]], labels: list[int], factors: int = 8,
                 passes: int = 25, rate: float = 0.02, decay: float = 1e-4) -> Model:
     """Minimise log loss by Adam over shuffled batches.  ``rows`` hold places in ``buckets``."""
@@ -80,14 +86,13 @@ def fit_machine(buckets: list[int], rows: list[list[int]], labels: list[int], fa
         for at in range(0, len(order), 512):
             batch = order[at:at + 512]
             model = Model(buckets, table[-1, 0], table[:-1, 0], table[:-1, 1:])
-            own = [rows[i] for i in batch]
-            flat, which = _flat(own)
-            error = (model.scores(own) - y[batch]) / len(batch)
-            sums = np.zeros((len(batch), factors))
-            np.add.at(sums, which, table[flat, 1:])
-            slope = decay * table / len(buckets or [1])
-            np.add.at(slope[:, 0], flat, error[which])
-            np.add.at(slope[:, 1:], flat, error[which, None] * (sums[which] - table[flat, 1:]))
+            chosen = [rows[i] for i in batch]
+            flat, which = _flat(chosen)
+            error = (model.scores(chosen) - y[batch]) / len(batch)
+            own = table[flat, 1:]
+            sums = _summed(own, which, len(batch))
+            slopes = np.column_stack([error[which], error[which, None] * (sums[which] - own)])
+            slope = decay * table / len(table) + _summed(slopes, flat, len(table))
             slope[-1] = 0
             slope[-1, 0] = error.sum()
             step += 1
