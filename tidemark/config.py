@@ -31,8 +31,6 @@ class Market:
     spike_threshold: float = 500.0
     recent_since: str = "2025-09-01"
     completeness_since: str = "1996-10-08"
-    # Day lengths in periods that the lenient completeness check accepts.
-    accepted_day_periods: tuple[int, ...] = (46, 48, 50)
 
     @property
     def primary(self) -> str:
@@ -46,6 +44,11 @@ class Market:
     def benchmark_codes(self) -> list[str]:
         return [code for code, _ in self.benchmarks]
 
+    @property
+    def accepted_day_periods(self) -> tuple[int, ...]:
+        """Periods of a day of 23, 24 and 25 hours."""
+        return tuple(hours * 3600 // self.period_seconds for hours in (23, 24, 25))
+
     @property
     def normal_day_periods(self) -> int:
         return 86400 // self.period_seconds

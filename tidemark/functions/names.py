@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import re
-
 
 def clean_column(name: str) -> str:
     """Safe lower-case column name.
 
-    The superscript three becomes 3, each run of characters other than ASCII
-    letters and digits becomes one underscore, underscores are stripped from
-    both ends and the result is lower-cased.  A name that began with an
-    underscore (a lineage column) keeps one leading underscore.  CamelCase is
-    not split.
+    ASCII letters and digits stay, a superscript three counts as 3, and whatever
+    stands between them becomes one underscore.  A name that began with an
+    underscore (a lineage column) keeps one.  CamelCase is not split.
     """
-    lead = "_" if name.startswith("_") else ""
-    body = re.sub(r"[^0-9A-Za-z]+", "_", name.replace("³", "3")).strip("_").lower()
-    return lead + body
+    kept = (c if c.isascii() and c.isalnum() else " " for c in name.replace("³", "3"))
+    words = "".join(kept).lower().split()
+    return "_" * name.startswith("_") + "_".join(words)
 
 
 def clean_columns(names: list[str]) -> list[str]:

@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.config import DEFAULT_MARKET, Market
+
 RuleSpec = Column | str | Callable[[], Column]
 
 # Node codes: three capital letters followed by four digits.
@@ -21,13 +23,13 @@ PLACEHOLDER_PRICE = 100000.0
 PLAUSIBLE_MIN, PLAUSIBLE_MAX = -10000.0, 50000.0
 
 
-def price_rules() -> dict[str, Column]:
-    """The six price rules, in reporting order."""
+def price_rules(market: Market = DEFAULT_MARKET) -> dict[str, Column]:
+    """The six price rules, in reporting order.  The longest day of the market bounds its periods."""
     price = F.col("price_nzd_mwh")
     is_placeholder = F.abs(price) == F.lit(PLACEHOLDER_PRICE)
     return {
         "date_present": F.col("trading_date").isNotNull(),
-        "period_in_range": F.col("trading_period").between(1, 50),
+        "period_in_range": F.col("trading_period").between(1, market.accepted_day_periods[-1]),
         "poc_format": F.col("poc").rlike(POC_PATTERN),
         "price_present": price.isNotNull(),
         "not_placeholder": price.isNull() | ~is_placeholder,
@@ -68,9 +70,7 @@ def passes_all(rules: Mapping[str, RuleSpec]) -> Column:
 
 
 def failed_rules(rules: Mapping[str, RuleSpec]) -> Column:
-    """Array of the names of broken rules, in the mapping's order."""
-    checks = [
-        F.when(~F.coalesce(_condition(cond), F.lit(False)), F.lit(name))
-        for name, cond in rules.items()
-    ]
-    return F.array_compact(F.array(*checks))
+    """Names of the broken rules, in the mapping's order: none or one from each rule, put together."""
+    none = F.array().cast("array<string>")
+    return F.concat(none, *(F.when(_condition(rule), none).otherwise(F.array(F.lit(name)))
+                            for name, rule in rules.items()))

@@ -84,7 +84,7 @@ def revision_changes(valid: DataFrame) -> DataFrame:
     """
     version = F.struct(*[F.col(c) for c in VERSION_ORDER])
     return (valid.groupBy(*PRICE_KEY)
-            .agg(F.count_distinct("source_file").alias("versions"),
+            .agg(F.size(F.collect_set("source_file")).cast("long").alias("versions"),
                  F.min(version).alias("_first"),
                  F.max(version).alias("_final"))
             .where(F.col("versions") >= 2)

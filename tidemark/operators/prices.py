@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_MARKET, Market
-from tidemark.functions.casts import iso_date, safe_cast
+from tidemark.functions.casts import iso_date, number, safe_cast
 from tidemark.functions.periods import period_start, period_start_wall_clock
 from tidemark.functions.rules import RuleSpec, failed_rules, passes_all, price_rules
 
@@ -33,7 +33,7 @@ def type_prices(raw: DataFrame) -> DataFrame:
         iso_date("TradingDate").alias("trading_date"),
         safe_cast("TradingPeriod", "int").alias("trading_period"),
         F.trim(F.col("PointOfConnection")).alias("poc"),
-        safe_cast("DollarsPerMegawattHour", "double").alias("price_nzd_mwh"),
+        number("DollarsPerMegawattHour").alias("price_nzd_mwh"),
         F.col("_source_file").alias("source_file"),
         F.col("_ingested_at").alias("ingested_at"),
     )
@@ -84,8 +84,8 @@ def checked_prices(raw: DataFrame, rules: Mapping[str, RuleSpec] | None = None)
     return check_rules(type_prices(raw), rules)
 
 
-def _rules(rules: Mapping[str, RuleSpec] | None) -> Mapping[str, RuleSpec]:
-    return rules if rules is not None else price_rules()
+def _rules(rules: Mapping[str, RuleSpec] | None, market: Market = DEFAULT_MARKET) -> Mapping[str, RuleSpec]:
+    return rules if rules is not None else price_rules(market)
 
 
 def quarantined_prices(raw: DataFrame, rules: Mapping[str, RuleSpec] | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def valid_prices(raw: DataFrame, rules: Mapping[str, RuleSpec] | None = None) ->
 def clean_prices(raw: DataFrame, market: Market = DEFAULT_MARKET,
                  rules: Mapping[str, RuleSpec] | None = None) -> DataFrame:
     """The clean price table: one valid row per key, latest version, with times."""
-    latest = latest_per_key(valid_prices(raw, rules))
+    latest = latest_per_key(valid_prices(raw, _rules(rules, market)))
     return add_interval_times(latest, market).select(*CLEAN_COLUMNS)
 
 
@@ -113,12 +113,12 @@ def clean_and_quarantine(raw: DataFrame, market: Market = DEFAULT_MARKET,
                          rules: Mapping[str, RuleSpec] | None = None
                          ) -> tuple[DataFrame, DataFrame]:
     """Both outputs of one batch of raw rows."""
-    valid, rejected = split_by_rules(type_prices(raw), rules)
+    valid, rejected = split_by_rules(type_prices(raw), _rules(rules, market))
     clean = add_interval_times(latest_per_key(valid), market).select(*CLEAN_COLUMNS)
     return clean, rejected.select(*QUARANTINE_COLUMNS)
 
 
 def interval_times(raw: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Distinct (date, period) of the valid rows with their instant and wall clock."""
-    keys = valid_prices(raw).select("trading_date", "trading_period").distinct()
+    keys = valid_prices(raw, price_rules(market)).select("trading_date", "trading_period").distinct()
     return add_interval_times(keys, market)

@@ -24,26 +24,16 @@ def period_completeness(clean: DataFrame, market: Market = DEFAULT_MARKET) -> Da
 def strict_period_completeness(clean: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:
     """Per node and day, clean periods against the real length of the local day.
 
-    Clean periods are whole numbers from 1 to 50 (a quality rule), so each
-    (node, day) folds its periods into one 64-bit mask with a plain ``bit_or``
-    aggregate.  The day length, which needs time-zone work, is then computed
-    once per group instead of once per row, and the counts are bit counts:
-    distinct periods, periods above the day's length, and periods of the day
-    that are present.
+    The periods of a node and day are gathered first, one day's worth at most,
+    so the day length, which needs time-zone work, is computed once per group.
     """
-    mask = F.bit_or(F.expr("shiftleft(1L, trading_period)"))
-    per_day = (clean.groupBy("poc", "trading_date").agg(mask.alias("_mask"))
-               .withColumn("expected", day_periods("trading_date", market.zone,
-                                                   market.period_seconds)))
-    # Bits 1..expected set: (2^(expected+1) - 1) without bit 0.
-    in_day_bits = F.expr("shiftleft(1L, expected + 1) - 2")
-    periods = F.bit_count("_mask").cast("long")
-    in_day = F.bit_count(F.col("_mask").bitwiseAND(in_day_bits)).cast("long")
-    extra = periods - in_day
-    return (per_day.where((periods != F.col("expected")) | (extra > 0))
-            .select("poc", "trading_date", periods.alias("periods"), "expected",
-                    extra.alias("extra_periods"),
-                    (F.col("expected") - in_day).cast("long").alias("missing_periods")))
+    per_day = (clean.groupBy("poc", "trading_date").agg(F.collect_set("trading_period").alias("found"))
+               .withColumn("expected", day_periods("trading_date", market.zone, market.period_seconds)))
+    counted = per_day.select("poc", "trading_date", F.size("found").cast("long").alias("periods"), "expected",
+                             F.expr("bigint(size(filter(found, p -> p > expected)))").alias("extra_periods"))
+    missing = F.col("expected") - F.col("periods") + F.col("extra_periods")
+    return (counted.withColumn("missing_periods", missing.cast("long"))
+            .where("periods != expected OR extra_periods > 0"))
 
 
 def dst_transition_days(clean: DataFrame, market: Market = DEFAULT_MARKET) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_MARKET, Market
 from tidemark.functions.calendar import month_start
-from tidemark.operators.prices import (CLEAN_COLUMNS, PRICE_KEY, QUARANTINE_COLUMNS, VERSION_ORDER,
+from tidemark.operators.prices import (CLEAN_COLUMNS, PRICE_KEY, QUARANTINE_COLUMNS, TYPED_COLUMNS, VERSION_ORDER,
                                        add_interval_times, latest_per_key)
 
 MONTH = "trading_month"
@@ -45,9 +45,12 @@ def create_if_absent(spark: SparkSession, path: str, schema: str, partition: str
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition).parquet(path)
 
 
-def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """The clean table without its layout column."""
-    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+def read_clean_table(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
+    """The clean table without its layout column; with ``since`` only the months from that date's on are read."""
+    rows = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
+    if since is not None:
+        rows = rows.where(F.col(MONTH) >= F.lit(since[:7] + "-01").cast("date"))
+    return rows.select(*CLEAN_COLUMNS)
 
 
 def read_quarantine_table(spark: SparkSession, path: str) -> DataFrame:
@@ -74,30 +77,50 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy(MONTH).parquet(path))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end."""
+    files, target = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(target)
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder; only the run that made it may call this."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 def merge_versions(spark: SparkSession, table_path: str, updates: DataFrame,
                    staging_path: str, market: Market = DEFAULT_MARKET,
                    with_changes: bool = False) -> tuple[int, int] | None:
     """Merge ``updates`` (typed valid rows, any number per key) into the table.
 
-    The merged months are first written to ``staging_path`` (a fresh folder in
-    shared storage) and then copied over the table's partitions, so the table
-    is never read and overwritten by the same job.  With ``with_changes`` it
-    returns (keys added, keys whose kept row was replaced).
+    The merged months are written to ``staging_path`` in shared storage and then
+    copied over the table's partitions.  The copy replaces months one by one, so
+    a stop in it can leave months out of the table.  The staging folder is still
+    complete then: merging the same updates with the same folder again copies it
+    once more and reads nothing from the table.  With ``with_changes`` it returns
+    (keys added, keys whose kept row was replaced), which are zero for such a
+    repeated copy.
     """
-    batch = (latest_per_key(updates)
-             .transform(lambda d: add_interval_times(d, market))
-             .withColumn(MONTH, month_start("trading_date"))
-             .select(*CLEAN_COLUMNS, MONTH))
-    # The touched months are a short list (metadata-sized), used to prune the
-    # table scan to those partitions.
-    months = [r[0] for r in batch.select(MONTH).distinct().collect()]
-    if not months:
-        return (0, 0) if with_changes else None
-    current = (spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
-               .where(F.col(MONTH).isin(months)))
-    changes = _changes(batch, current) if with_changes else None
-    merged = latest_per_key(current.unionByName(batch))
-    _laid_out(merged).write.mode("overwrite").partitionBy(MONTH).parquet(staging_path)
+    changes = (0, 0) if with_changes else None
+    if not is_complete(spark, staging_path):
+        # The touched months are a short list, used to read only their partitions.
+        months = [r[0] for r in updates.select(month_start("trading_date")).distinct().collect()]
+        if not months:
+            return changes
+        current = (spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
+                   .where(F.col(MONTH).isin(months)).select(*TYPED_COLUMNS))
+        if with_changes:
+            changes = _changes(latest_per_key(updates), current)
+        merged = add_interval_times(latest_per_key(current.unionByName(updates.select(*TYPED_COLUMNS))), market)
+        (_laid_out(merged.withColumn(MONTH, month_start("trading_date")))
+         .write.mode("overwrite").partitionBy(MONTH).parquet(staging_path))
     staged = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(staging_path)
     _dynamic_overwrite(staged, table_path, MONTH)
     return changes

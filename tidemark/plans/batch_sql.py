@@ -290,9 +290,8 @@ SELECT band, CAST(count(*) AS BIGINT) AS months, avg(qna2201_price) AS avg_price
        avg(qsb2201_price) AS avg_south_price, avg(north_south_spread) AS avg_spread
 FROM (SELECT *, CASE WHEN storage_pct_of_mean < 70 THEN 'low'
                      WHEN storage_pct_of_mean > 115 THEN 'high'
-                     WHEN storage_pct_of_mean IS NOT NULL THEN 'middle' END AS band
+                     ELSE 'middle' END AS band
       FROM pvs)
-WHERE band IS NOT NULL
 GROUP BY band
 """)
 

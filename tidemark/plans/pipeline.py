@@ -121,6 +121,7 @@ def build_gold(spark: SparkSession, layout: Layout, market: Market = DEFAULT_MAR
                since: str | None = None) -> dict[str, DataFrame]:
     """Rebuild the six analytic tables; later tables read the saved earlier ones."""
     clean = upsert.read_clean_table(spark, layout.clean_prices)
+    recent = upsert.read_clean_table(spark, layout.clean_prices, since or market.recent_since)
     grid = spark.read.parquet(layout.grid_points)
     lakes = spark.read.parquet(layout.lake_storage)
     out = {}
@@ -129,13 +130,13 @@ def build_gold(spark: SparkSession, layout: Layout, market: Market = DEFAULT_MAR
     out["monthly_reference_prices"] = _replace(
         benchmarks.monthly_reference(out["daily_reference_prices"], market),
         layout.gold("monthly_reference_prices"))
-    out["hourly_profile"] = _replace(benchmarks.hourly_profile(clean, since, market),
+    out["hourly_profile"] = _replace(benchmarks.hourly_profile(recent, since, market),
                                      layout.gold("hourly_profile"))
     out["hydro_national"] = _replace(storage.national_storage(lakes), layout.gold("hydro_national"))
     out["price_vs_storage"] = _replace(
         storage.price_vs_storage(out["monthly_reference_prices"], out["hydro_national"]),
         layout.gold("price_vs_storage"))
-    out["node_premium"] = _replace(benchmarks.node_premium(clean, grid, since, market),
+    out["node_premium"] = _replace(benchmarks.node_premium(recent, grid, since, market),
                                    layout.gold("node_premium"))
     return out
 
@@ -156,7 +157,7 @@ def run(spark: SparkSession, prices_landing: str, reference_landing: str, hydro_
     reproduce the same tables.
     """
     ingest_price_files(spark, prices_landing, layout.raw_prices, layout.checkpoint("ingest"),
-                       null_value=null_value, source_file=price_source_file,
+                       max_files_per_trigger, null_value=null_value, source_file=price_source_file,
                        ingested_at=price_ingested_at)
     refresh_grid_points(spark, reference_landing, layout, null_value, reference_source_file)
     refresh_lake_storage(spark, hydro_landing, layout, null_value, reference_source_file)

@@ -1,9 +1,9 @@
 """Working folders in shared storage.
 
-Jobs that write tables, checkpoints or staging data put them under the
-folder the cluster names in ``spark.checkpoint.dir``, never in a
-machine-local temporary folder, so every executor and a restarted driver see
-the same files.
+Jobs that write tables, checkpoints or staging data put them under the folder
+the cluster names in ``spark.checkpoint.dir``, or under the warehouse where that
+is unset, never in a machine-local temporary folder, so every executor and a
+restarted driver see the same files.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None)
-    if not root:
-        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for job state")
-    return root
+    return (spark.conf.get(CHECKPOINT_DIR_KEY, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
