@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import prices
+from tidemark.config import Market
+from tidemark.operators import prices, quality
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 RAW = ("TradingDate string, TradingPeriod string, PointOfConnection string, "
@@ -23,20 +24,29 @@ def rules_of(spark, rows):
     return [tuple(r.failed_rules) for r in out]
 
 
-def test_each_rule_once(spark):
-    rows = [
-        ("2025-07-01", "1", "NDA2201", "120.5"),
-        ("2025-07-01", "51", "NDA2201", "120.5"),
-        ("2025-07-01", "2", "ndanode", "120.5"),
-        ("2025-07-01", "3", "NDA2201", ""),
-        ("not a date", "4", "NDA2201", "99"),
-        ("2025-07-01", "5", "KPX1101", "100000"),
-        ("2025-07-01", "6", "NDA2201", "60000"),
-        ("2025-07-01", "7", "NDA2201", "-25.5"),
-    ]
-    assert rules_of(spark, rows) == [
-        (), ("period_in_range",), ("poc_format",), ("price_present",), ("date_present",),
-        ("not_placeholder",), ("price_plausible",), ()]
+def test_each_rule_alone(spark):
+    good = {"day": "2019-03-14", "period": "33", "node": "QQZ0110", "price": "-0.01"}
+    broken = {"date_present": {"day": "14.03.2019"}, "period_in_range": {"period": "-4"}, "poc_format": {"node": "QQZ011"},
+              "price_present": {"price": "7,5"}, "not_placeholder": {"price": "1e5"}, "price_plausible": {"price": "50000.01"}}
+    rows = [tuple((good | change).values()) for change in ({}, *broken.values())]
+    assert rules_of(spark, rows) == [(), *((rule,) for rule in broken)]
+
+
+def test_only_decimal_numerals_are_prices(spark):
+    texts = ["5d", "5f", "0x1p3", "1_000", "", " 12.5 ", "+.5", "3.", "2E2", "-Infinity"]
+    got = prices.type_prices(raw(spark, [("2019-03-14", "1", "QQZ0110", t) for t in texts])).collect()
+    assert [r.price_nzd_mwh for r in got] == [None] * 5 + [12.5, 0.5, 3.0, 200.0, float("-inf")]
+
+
+def test_quarter_hour_market_keeps_its_periods(spark):
+    market = Market(period_seconds=900)
+    # An ordinary day, and the day in 2024 on which clocks went back.
+    rows = [(day, str(p), "QQZ0110", "1") for day, n in (("2024-02-05", 96), ("2024-04-07", 101)) for p in range(1, n + 1)]
+    clean = prices.clean_prices(raw(spark, rows), market)
+    assert clean.count() == 96 + 100
+    assert quality.strict_period_completeness(clean, market).count() == 0
+    assert [(r.extra_periods, r.missing_periods) for r in quality.strict_period_completeness(
+        clean.where("trading_period NOT IN (3, 4)").where("trading_date = '2024-02-05'"), market).collect()] == [(0, 2)]
 
 
 def test_odd_rows(spark):
@@ -80,14 +90,12 @@ def _typed(spark, rows):
                                        "price_nzd_mwh double, source_file string, ingested_at timestamp")
 
 
-def test_latest_load_wins(spark):
-    d = dt.date(2025, 7, 1)
-    t1 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    t2 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
-    df = _typed(spark, [(d, 1, "NDA2201", 100.0, "a", t1), (d, 1, "NDA2201", 105.0, "a", t2),
-                        (d, 2, "NDA2201", 90.0, "a", t1)])
-    got = {r.trading_period: r.price_nzd_mwh for r in prices.latest_per_key(df).collect()}
-    assert got == {1: 105.0, 2: 90.0}
+def test_later_load_beats_path_and_price(spark):
+    day, loads = dt.date(2011, 11, 30), [dt.datetime(2012, m, 9, tzinfo=dt.timezone.utc) for m in (2, 3, 7)]
+    # Made-up versions in no order; the last load has the least path and price.
+    rows = [(day, 48, "QQZ0110", p, s, loads[i]) for p, s, i in ((8.5, "/z", 1), (1.5, "/a", 2), (9.5, "/y", 0), (1.5, "/a", 2))]
+    got = prices.latest_per_key(_typed(spark, rows)).collect()
+    assert [(r.price_nzd_mwh, r.ingested_at.month) for r in got] == [(1.5, 7)]
 
 
 def test_equal_load_times_break_on_path_then_price(spark):

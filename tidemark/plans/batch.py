@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_MARKET, Market
 from tidemark.functions.names import clean_columns
-from tidemark.operators import benchmarks, dimensions, lineage, nodes, prices, quality, storage
+from tidemark.operators import benchmarks, dimensions, episodes, lineage, nodes, prices, quality, storage
 from tidemark.sources import tables
 from tidemark.sources.csv import with_clean_columns
 
@@ -308,3 +308,18 @@ def normalise_headers(spark: SparkSession, folder: str,
         raw = tables.table(spark, folder, name).columns
         rows += [(name, r, c) for r, c in zip(raw, clean_columns(raw))]
     return spark.createDataFrame(rows, "table_name string, raw_name string, clean_name string")
+
+
+def spike_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken price spike at every node."""
+    return episodes.spike_episodes(clean(spark, folder))
+
+
+def price_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far revisions moved the benchmarks' monthly mean prices."""
+    return episodes.revision_impact(prices.valid_prices(tables.price_rows(spark, folder)))
+
+
+def node_availability_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many listed nodes reported a full day, a part of one or nothing."""
+    return episodes.node_availability(clean(spark, folder), grid_points(spark, folder))
