@@ -78,7 +78,8 @@ def with_checksums(documents: DataFrame) -> DataFrame:
 
         for batch in batches:
             lists = batch.column("ids")
-            data = memoryview(lists.flatten().to_numpy().astype("<u4").tobytes())
+            # The ids are read where they lie, as a batch of long documents is large.
+            data = memoryview(lists.flatten().to_numpy().astype("<i4", copy=False)).cast("B")
             ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy().astype(np.int64))) * 4
             crc = [zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(crc, pa.int64())],
