@@ -13,7 +13,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # tokenizers never merge across these borders, so the pieces' ids add up to the ids of the text.
 _PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 64
 
 
