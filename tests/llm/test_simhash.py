@@ -61,6 +61,24 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.mark.parametrize("distance,node_prints", [(0, 0), (2, 0), (2, 6), (3, 0)])
+def test_crowded_nodes_lose_no_link(spark, distance, node_prints):
+    draw = random.Random(distance)
+    values = [0, -1, -2**63]
+    for _ in range(12):
+        values.append(draw.getrandbits(64) - 2**63)
+        for _ in range(9):
+            values.append((values[-1] % 2**64 ^ 1 << draw.choice([0, 5, 30, 62, 63]) ^ 1 << draw.randrange(64)) - 2**63)
+    values = sorted(set(values))
+    near = [(i, j) for i, a in enumerate(values) for j, b in enumerate(values[:i])
+            if ((a ^ b) % 2**64).bit_count() <= distance]
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    place = {v: i for i, v in enumerate(values)}
+    found = [(place[r.a], place[r.b]) for r in simhash.linked_fingerprints(prints, distance, node_prints).collect()]
+    assert components(values, found) == components(values, near)
+    assert node_prints or not distance or found
+
+
 def test_near_duplicates_like_brute_force(spark):
     draw = random.Random(4)
     texts = [None, "", "\t"]

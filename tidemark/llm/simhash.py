@@ -7,10 +7,15 @@ block in turn.  Within such a node they are sorted by the Gray rank of the other
 bits, which puts neighbours with long shared patterns together.  The search
 descends pairs of patterns, adds up the bits in which they differ, and drops a
 pair with all that lies under it once the sum exceeds ``d``.
+
+A node is searched within one task.  Fingerprints under a node with too many for
+that are linked through the values halfway between them instead.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,8 @@ BITS = 64
 LEVEL = 8
 #: Pairs of patterns held at once; more are searched one part after another.
 HELD_PAIRS = 1 << 20
+#: Fingerprints under one node that a task searches at most.
+NODE_PRINTS = 100_000
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -61,6 +68,11 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             .mapInArrow(of, "doc_id long, fingerprint long"))
 
 
+def _signed(bits: int) -> int:
+    """The signed 64-bit integer, as Spark holds them, with these bits."""
+    return bits - (bits >> BITS - 1 << BITS)
+
+
 def _gray_rank(values):
     """Place of each value in the Gray sequence, in which neighbours differ in one bit."""
     ranks = values.copy()
@@ -126,12 +138,33 @@ def _least_linked(n: int, pairs):
     return least
 
 
-def linked_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
+def halfway_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) that connect the same fingerprints as all pairs within ``max_distance`` bits do.
+
+    Every fingerprint is sent to all values within half that distance; those that
+    meet are close, and any two close ones meet.  With an odd distance one bit is
+    ignored in turn.  At 2 bits a value is sent 65 fingerprints at most, however
+    many there are, so no group grows with the data.
+    """
+    def literals(masks: list[int]) -> str:
+        return ", ".join(f"bigint('{_signed(mask)}')" for mask in masks)
+
+    changes = [sum(1 << i for i in bits) for n in range(max_distance // 2 + 1) for bits in combinations(range(BITS), n)]
+    ignored = [1 << i for i in range(BITS)] if max_distance % 2 else [0]
+    return (distinct.selectExpr("fingerprint", f"explode(array({literals(ignored)})) AS ignored")
+            .selectExpr("fingerprint", "ignored", f"explode(array({literals(changes)})) AS change")
+            .groupBy("ignored", F.expr("(fingerprint ^ change) | ignored").alias("halfway"))
+            .agg(F.collect_set("fingerprint").alias("close")).filter("size(close) > 1")
+            .select(F.explode("close").alias("a"), F.array_min("close").alias("b")).filter("a != b").distinct())
+
+
+def linked_fingerprints(distinct: DataFrame, max_distance: int, node_prints: int = NODE_PRINTS) -> DataFrame:
     """Links (a, b) that connect the same fingerprints as all pairs within ``max_distance`` bits do.
 
     Of the pairs found under a node each fingerprint keeps one link, to the least
     it is connected with there, so a large group of close ones yields no more
-    links than members.
+    links than members.  Nodes with over ``node_prints`` fingerprints are left to
+    ``halfway_links``.
     """
     blocks = max_distance + 1
     borders = [BITS * i // blocks for i in range(blocks + 1)]
@@ -161,9 +194,16 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
                 [pa.array(prints[linked].view(np.int64)), pa.array(prints[least[linked]].view(np.int64))], names=["a", "b"])
 
     node = [F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("fingerprint", borders[k])
-                     .bitwiseAND((1 << (borders[k + 1] - borders[k])) - 1).alias("node")) for k in range(blocks)]
+                     .bitwiseAND(_signed((1 << (borders[k + 1] - borders[k])) - 1)).alias("node")) for k in range(blocks)]
     dealt = distinct.select(F.explode(F.array(*node)).alias("n"), "fingerprint").select("n.*", "fingerprint")
-    return dealt.repartition("block", "node").mapInArrow(under_nodes, "a long, b long")
+    crowded = stored(dealt.groupBy("block", "node").count().filter(F.col("count") > node_prints)
+                     .select("block", "node"), "crowded-nodes")
+    links = (dealt.join(crowded, ["block", "node"], "left_anti").select("block", "node", "fingerprint")
+             .repartition("block", "node").mapInArrow(under_nodes, "a long, b long"))
+    if crowded.isEmpty():
+        return links
+    return links.union(halfway_links(
+        dealt.join(crowded, ["block", "node"], "left_semi").select("fingerprint").distinct(), max_distance))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
