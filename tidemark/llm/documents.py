@@ -35,10 +35,11 @@ def with_new_text(docs: DataFrame, changes: DataFrame, new_text: Column) -> Data
     ``changes`` has the key columns and ``change``; ``new_text`` is made of the
     columns ``text`` and ``change``.  ``n_chars``, where there is one, follows the text.
     """
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    others = [c for c in docs.columns if c not in new]  # the text goes through the join once
     rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text",
-                       F.struct(*docs.columns).alias("row"))
+                       F.struct(*others).alias("row"))
     joined = rows.alias("d").join(changes.alias("c"), F.expr(
         "d.doc_id <=> c.doc_id AND d.text_key = c.text_key"), "left").select("d.row", "d.text", "c.change")
     edited = joined.select("row", F.when(F.isnull("change"), F.col("text")).otherwise(new_text).alias("text"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return edited.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+    return edited.select(*((new[c] if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns))
