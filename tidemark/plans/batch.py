@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_MARKET, Market
 from tidemark.functions.names import clean_columns
-from tidemark.operators import benchmarks, dimensions, episodes, lineage, nodes, prices, quality, storage
+from tidemark.operators import benchmarks, dimensions, episodes, history, lineage, nodes, prices, quality, storage
+from tidemark.session import new_workspace
 from tidemark.sources import tables
 from tidemark.sources.csv import with_clean_columns
+from tidemark.sources.delivered_text import delivered_prices, files_set_aside
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -323,3 +325,21 @@ def price_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
 def node_availability_daily(spark: SparkSession, folder: str) -> DataFrame:
     """How many listed nodes reported a full day, a part of one or nothing."""
     return episodes.node_availability(clean(spark, folder), grid_points(spark, folder))
+
+
+def price_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each price with the time in which it was the known one."""
+    return history.price_versions(prices.valid_prices(raw_prices(spark, folder)))
+
+
+def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each spell of low national storage and the benchmark prices during it."""
+    return history.dry_spells(national(spark, folder), daily(spark, folder))
+
+
+def load_price_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw price table loaded from files delivered as text; files with another header are listed beside it."""
+    files, workspace = tables.table(spark, folder, "price_files"), new_workspace(spark, "price-text")
+    files_set_aside(files).write.parquet(f"{workspace}/set_aside")
+    delivered_prices(files).write.parquet(f"{workspace}/raw_prices")
+    return spark.read.parquet(f"{workspace}/raw_prices")
