@@ -104,3 +104,11 @@ def test_near_duplicates_like_brute_force(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(x) for x in first.values())
     assert len(first) < len(rows) - 20
     assert simhash.first_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_each_group_keeps_a_document_whatever_its_id(spark):
+    rows = [(None, "the tide turns at noon"), (None, "rope and sand for sale"), (None, "rope and sand for sale"),
+            (7, "a gull sat on the pier all day"), (7, "salt wind from the north tonight"), (7, ""), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.first_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted({*rows} - {(8, "")}, key=str)

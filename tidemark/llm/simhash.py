@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.documents import stored
+from tidemark.llm.documents import keyed_texts, stored
 
 BITS = 64
 #: Bits that each level of the index adds to the shared pattern.
@@ -54,18 +55,20 @@ def fingerprint(text: str, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` of every document, as a signed 64-bit integer; NULL text counts as empty."""
+    """The documents with ``fingerprint``, a signed 64-bit integer, in place of their text; NULL text counts as empty."""
+    others = docs.drop("text")
+
     def of(batches):
         import numpy as np
         import pyarrow as pa
 
         for batch in batches:
-            prints = np.array([fingerprint(x.as_py() or "", shingle_words) for x in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            *kept, texts = batch.columns
+            prints = np.array([fingerprint(x.as_py() or "", shingle_words) for x in texts], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(prints.view(np.int64))],
+                                             names=[*batch.schema.names[:-1], "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(of, "doc_id long, fingerprint long"))
+    return docs.select(*others.columns, "text").mapInArrow(of, StructType([*others.schema, StructField("fingerprint", LongType())]))
 
 
 def _signed(bits: int) -> int:
@@ -206,6 +209,19 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, node_prints: int
         dealt.join(crowded, ["block", "node"], "left_semi").select("fingerprint").distinct(), max_distance))
 
 
+def _grouped(prints: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """``fingerprint, first, component`` of every distinct fingerprint.
+
+    ``first`` is summed up over the rows with that fingerprint, and ``component``
+    is the least fingerprint linked with it, its own included.
+    """
+    # Copies count once from here on, however many there are.
+    distinct = stored(prints.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
+    components = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_distance))
+    return (distinct.join(components, distinct["fingerprint"] == components["node"], "left")
+            .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -214,13 +230,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     and NULL texts have fingerprint zero and are linked like any other.  NULL
     ids are passed over unless a component has no other.  Repeated rows stay.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    # Copies count once from here on, however many there are.
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    components = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_distance))
-    grouped = (distinct.join(components, distinct["fingerprint"] == components["node"], "left")
-               .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    prints = stored(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words), "fingerprints")
+    grouped = _grouped(prints, F.min("doc_id"), max_distance)
+    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     ids = stored(grouped.join(least, "component").select("fingerprint", "component_id"), "components")
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -228,13 +240,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One document of each group of near duplicates: that with the least id; all its columns stay.
 
-    If rows repeat that id, the one with the least text stays, once.  Rows with a
-    NULL id stay only as a group without any other, again once.
+    Groups are told apart by their fingerprints, so each keeps a document even if
+    ids are missing or repeated.  A NULL id comes last, and of rows with equal ids
+    that with the least text key stays, once.
     """
-    kept = (near_duplicates(docs, shingle_words, max_distance)
-            .filter("doc_id <=> component_id").select(F.col("doc_id").alias("id"), F.col("fingerprint").alias("print")).distinct())
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    found = rows.join(kept, F.expr("row.doc_id <=> id"), "left_semi")
-    once = found.groupBy(F.col("row.doc_id").alias("id")).agg(
-        F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    prints = stored(fingerprints(keyed_texts(docs), shingle_words), "fingerprints")
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")
+    kept = (_grouped(prints, F.min(place), max_distance).groupBy("component").agg(F.min("first").alias("first"))
+            .select("first.doc_id", "first.text_key"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("own_key"))
+    found = rows.join(kept, F.expr("row.doc_id <=> doc_id AND own_key = text_key"), "left_semi")
+    once = found.groupBy(F.col("row.doc_id").alias("id"), "own_key").agg(F.first("row").alias("row"))
     return once.select("row.*")
