@@ -98,6 +98,18 @@ def test_shared_passage_goes_from_the_later_document(spark):
                    3: "Clean. Text. Stays. As. It. Is."}
 
 
+def test_passage_without_sentence_ends_is_found_at_any_place(spark):
+    draw = random.Random(3)
+    words = lambda n: " ".join(f"w{draw.randrange(10_000)}" for _ in range(n))
+    passage = words(60)
+    docs = spark.createDataFrame([(0, f"{words(30)} {passage} {words(30)}")] + [
+        (i, f"{words(30 + i)} {passage} {words(30)}") for i in range(1, 13)], "doc_id long, text string")
+    left = {r.doc_id: len(r.text.split()) for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert left.pop(0) == 120
+    # Words at either end share a piece with words that aren't repeated.
+    assert all(60 + i <= n <= 60 + i + 22 for i, n in left.items())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert line_dedup.remove_repeated_lines(docs).count() == 0

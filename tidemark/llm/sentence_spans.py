@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -14,37 +15,69 @@ from tidemark.llm.documents import KEY, keyed_texts, stored, with_new_text
 _SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 _WORDS = re.compile(r"\S+\s*")
 
-#: A sentence of more words counts as several sentences of this many.
+#: A sentence of more words counts as several sentences of at most this many.
 LONGEST_SENTENCE = 12
 
 
+def _cuts(words: list[str]) -> list[int]:
+    """How many words of a long sentence stand before each cut in it.
+
+    Cuts follow the last word with the least hash of every ``LONGEST_SENTENCE``
+    in a row.  They depend on the words around them alone, so a passage is cut
+    alike wherever it stands, but for its first and last few words.
+    """
+    hashes = list(map(xxhash.xxh32_intdigest, words))
+    found, cut = [], 0
+    for end in range(LONGEST_SENTENCE, len(hashes) + 1):
+        if cut <= end - LONGEST_SENTENCE:
+            latest_first = hashes[end - LONGEST_SENTENCE:end][::-1]
+            least = min(latest_first)
+            cut = end - latest_first.index(least)
+        elif hashes[end - 1] <= least:
+            cut, least = end, hashes[end - 1]
+        else:
+            continue
+        if cut < len(hashes):
+            found.append(cut)
+    return found
+
+
+def _cut(text: str) -> Iterator[tuple[str, list[str], list[int]]]:
+    """Each sentence with the white space after it, its words in lower case, and the cuts if it is long."""
+    at = 0
+    for end in [*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]:
+        if sentence := text[at:end]:
+            words = sentence.lower().split()
+            yield sentence, words, _cuts(words) if len(words) > LONGEST_SENTENCE else []
+        at = end
+
+
 def sentences(text: str) -> list[str]:
     """The text cut into sentences, with the white space after them; joined they give the text."""
-    found, at = [], 0
-    for end in [*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]:
-        sentence, at = text[at:end], end
-        if sentence.count(" ") < LONGEST_SENTENCE:
+    found = []
+    for sentence, _, cuts in _cut(text):
+        if cuts:
+            ends = [m.end() for m in _WORDS.finditer(sentence)]
+            borders = [0, *(ends[n - 1] for n in cuts), len(sentence)]
+            found += [sentence[a:b] for a, b in zip(borders, borders[1:])]
+        else:
             found.append(sentence)
-            continue
-        starts = [m.start() for m in _WORDS.finditer(sentence)][::LONGEST_SENTENCE]
-        found += [sentence[a:b] for a, b in zip([0, *starts[1:]], [*starts[1:], len(sentence)])]
-    return [s for s in found if s]
+    return found
 
 
 def spans(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int, int, int]]:
     """(first sentence, sentences, hash) of the shortest long enough run from each sentence on."""
-    words = [s.lower().split() for s in sentences(text)]
+    words = [own[a:b] for _, own, cuts in _cut(text) for a, b in zip([0, *cuts], [*cuts, len(own)])]
     hashes = [xxhash.xxh3_64_digest(" ".join(w)) for w in words]
-    end = held = 0
-    for first, own in enumerate(words):
-        while end < len(words) and (held < min_words or end - first < min_sentences):
-            held += len(words[end])
-            end += 1
-        if held < min_words or end - first < min_sentences:
-            return
-        if own:
-            yield first, end - first, xxhash.xxh3_64_intdigest(b"".join(hashes[first:end])) - 2**63
-        held -= len(own)
+    before = [0, *accumulate(map(len, words))]
+    first = 0
+    for end in range(1, len(words) + 1):
+        known = first
+        while end - first >= min_sentences and before[end] - before[first] >= min_words:
+            first += 1
+        for start in range(known, first):
+            if words[start]:
+                yield start, end - start, xxhash.xxh3_64_intdigest(b"".join(hashes[start:end])) - 2**63
 
 
 def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 24) -> DataFrame:
