@@ -110,6 +110,14 @@ def test_passage_without_sentence_ends_is_found_at_any_place(spark):
     assert all(60 + i <= n <= 60 + i + 22 for i, n in left.items())
 
 
+def test_short_sentences_at_the_end_of_a_passage_go_too(spark):
+    passage = " ".join(f"Sentence number {i} of the shared passage has its words." for i in range(4)) + " So it was. Yes. Truly."
+    docs = spark.createDataFrame([(1, f"Own start. {passage} Own end."), (2, f"Other start here. {passage} Other end.")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(docs).collect()}
+    assert got == {1: f"Own start. {passage} Own end.", 2: "Other start here. Other end."}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert line_dedup.remove_repeated_lines(docs).count() == 0

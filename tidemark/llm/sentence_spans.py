@@ -66,7 +66,10 @@ def sentences(text: str) -> list[str]:
 
 
 def spans(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """(first sentence, sentences, hash) of the shortest long enough run from each sentence on."""
+    """(first sentence, sentences, hash) of the shortest long enough runs from each sentence on and up to each sentence.
+
+    Together they cover every sentence of a longer run that occurs elsewhere too.
+    """
     words = [own[a:b] for _, own, cuts in _cut(text) for a, b in zip([0, *cuts], [*cuts, len(own)])]
     hashes = [xxhash.xxh3_64_digest(" ".join(w)) for w in words]
     before = [0, *accumulate(map(len, words))]
@@ -75,7 +78,8 @@ def spans(text: str, min_sentences: int, min_words: int) -> Iterator[tuple[int,
         known = first
         while end - first >= min_sentences and before[end] - before[first] >= min_words:
             first += 1
-        for start in range(known, first):
+        # From the new starts on no shorter run is long enough, and up to this end none but that from the last start.
+        for start in range(min(known, max(first - 1, 0)), first):
             if words[start]:
                 yield start, end - start, xxhash.xxh3_64_intdigest(b"".join(hashes[start:end])) - 2**63
 
@@ -104,10 +108,12 @@ def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 24)
 
     found = (keyed_texts(docs).select(F.col("doc_id").cast("long"), "text_key", "text")
              .mapInArrow(hashes, "doc_id long, text_key long, first int, sentences int, span long"))
+    # Most spans occur once; of those nothing but the hash is dealt out for counting.
+    repeated = stored(found.groupBy("span").count().filter("count > 1").select("span"), "repeated-spans")
+    places = stored(found.join(repeated, "span"), "repeated-places")
     place = F.struct("doc_id", "text_key", "first")
-    origins = stored(found.groupBy("span").agg(F.count("*").alias("n"), F.min(place).alias("origin"))
-                     .filter("n > 1").select("span", "origin"), "repeated-spans")
-    return found.join(origins, "span").filter(place > F.col("origin")).select(*KEY, "first", "sentences")
+    origins = stored(places.groupBy("span").agg(F.min(place).alias("origin")), "span-origins")
+    return places.join(origins, "span").filter(place > F.col("origin")).select(*KEY, "first", "sentences")
 
 
 def remove_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 24) -> DataFrame:
