@@ -107,3 +107,19 @@ def test_nearest_neighbours(spark):
     assert set(got) == set(range(0, 1500, 50)) and hits / 150 >= 0.9
     assert [j for j, _ in got[100]] == [99, 101, 102, 103, 104]
     assert binary_codes.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_isolated_vectors_have_neighbours_too(spark):
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.normal(size=(20, 24)), 50, axis=0) + draw.normal(size=(1000, 24)) * 0.01
+    vectors = np.vstack([vectors, draw.normal(size=(10, 24))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    table = table.union(table.filter("vec_id < 20")).union(table.filter("vec_id < 20")).coalesce(2)
+    got = {}
+    for r in binary_codes.nearest_neighbours(table, table.filter("vec_id >= 1000 OR vec_id = 3")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert len(got.pop(3)) == 5
+    assert got == {i: [j for j in np.argsort(-(unit @ unit[i])).tolist() if j != i][:5] for i in range(1000, 1010)}
+    few = table.filter("vec_id < 4")
+    assert binary_codes.nearest_neighbours(few, few).count() == 4 * 3

@@ -5,6 +5,7 @@ possible, and the signs are their code.  Codes are split into substrings, each
 with an index of its own.  If two codes differ in at most ``r`` of ``m`` substrings'
 bits, one substring differs in at most ``r // m``: probing each index that far
 finds every code within the radius.  Those are ranked by their original vectors.
+Queries with too few codes around them are compared with all vectors instead.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.documents import stored
+
 SUBSTRING_BITS = 16
 
 #: Vectors that codes and the radius are learnt from.
@@ -93,8 +96,11 @@ class _MultiIndex:
         rows = rows[self.ids[rows] != own_id]
         # Row by row, so that equal vectors have equal cosines.
         cosines = (self.vectors[rows] * vector).sum(axis=1) / (self.norms[rows] * np.sqrt((vector * vector).sum()))
-        best = np.lexsort((self.ids[rows], -cosines))[:k]
-        return self.ids[rows[best]], cosines[best]
+        best = np.lexsort((self.ids[rows], -cosines))
+        ids, cosines = self.ids[rows[best]], cosines[best]
+        # Equal rows stand side by side and take one place.
+        new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (cosines[1:] != cosines[:-1]))[:len(ids)])[:k]
+        return ids[new], cosines[new]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     """``query_id, rank, vec_id, score``: for each query up to k nearest vectors but its own, by cosine.
 
     Both tables have ``vec_id`` and ``embedding``.  Ties go to the smaller id.
-    Equal rows count once.
+    Equal rows count once.  There are fewer than k only if there are no more vectors.
     """
     import numpy as np
 
@@ -125,10 +131,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     sample = [r.embedding for r in usable.filter(
         F.pmod(F.xxhash64("vec_id"), F.lit(parts)) < LEARNT_FROM).select("embedding").collect()]
     asked = usable_vectors(queries)
-    passes = -(-asked.count() // QUERIES_PER_PASS) if len(sample) else 0
-    codes = learn_codes(np.array(sample), k) if passes else None
+    if not sample or asked.isEmpty():
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    codes = learn_codes(np.array(sample), k)
 
-    def search(part: list):
+    def search(part: list, codes: Codes):
         ids = np.array([r.vec_id for r in part], dtype=np.int64)
         sent = spark.sparkContext.broadcast((ids, np.array([r.embedding for r in part]), codes))
 
@@ -150,10 +157,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
         return usable.mapInArrow(nearest, schema)
 
-    found = spark.createDataFrame([], schema)
-    for number in range(passes):
-        part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).distinct().collect()
-        found = found.union(search(part))
+    def search_all(asked: DataFrame, codes: Codes) -> DataFrame:
+        found = spark.createDataFrame([], schema)
+        passes = -(-asked.count() // QUERIES_PER_PASS)
+        for number in range(passes):
+            part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).distinct().collect()
+            found = found.union(search(part, codes))
+        return found.distinct()
+
+    near = stored(search_all(asked, codes), "near-vectors")
+    full = near.groupBy("query_id").count().filter(F.col("count") >= k).select("query_id")
+    short = asked.join(full, asked["vec_id"] == full["query_id"], "left_anti")
+    everywhere = codes._replace(radius=codes.of(np.array(sample[:1])).size * SUBSTRING_BITS)
+    found = near.join(full, "query_id", "left_semi").union(search_all(short, everywhere))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
