@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import binary_codes, decontamination, packing, pii, sentence_spans, simhash, token_files, toxicity, url_rules
+from tidemark.llm import binary_codes, decontamination, divergence, packing, phrases, pii, sentence_spans, simhash
+from tidemark.llm import token_files, toxicity, url_rules, whitening
 from tidemark.llm import line_dedup as lines
 from tidemark.session import new_workspace
 from tidemark.sources.tables import table
@@ -92,3 +93,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place along the 16 leading components, and how much of the variance each explains."""
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.learn_whitening(vectors, components=16)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it stays to its text with another end and to the next document."""
+    found = phrases.compare_with_edits(table(spark, folder, "documents"))
+    return found.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's vocabulary departs from the other sources of its language, and by which terms."""
+    return divergence.source_divergences(table(spark, folder, "documents"), least_documents=3, top_terms=200)
