@@ -1,6 +1,7 @@
 """Personal data against plain patterns and checksums; all data here is made up."""
 
 import re
+import time
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,21 @@ def test_long_and_empty_texts(spark):
     assert got[5][0].end == len(texts[5])
 
 
+def test_texts_with_very_many_numbers(spark):
+    card = "4111 1111 1111 1111"
+    texts = ["12 a " * 200_000, f"{card};" * 100_000, "1.2.3.4 " * 1000 + f"x {card}"]
+    began = time.monotonic()
+    got = found(spark, texts)
+    assert time.monotonic() - began < 60
+    assert not got[0] and len(got[1]) == 100_000 and len(got[2]) == 1001
+    assert [(s.start, s.end) for s in got[1][:258:257]] == [(0, 19), (257 * 20, 257 * 20 + 19)]
+    assert (got[2][-1].start, got[2][-1].end) == (8002, 8021)
+
+
+def test_empty_table(spark):
+    assert pii.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_checksums_and_context(spark):
     got = found(spark, ["Pay to GB82 WEST 1234 5698 7654 32 now", "Pay to GB83 WEST 1234 5698 7654 32 now",
                         "Please call 030 1234 567", "Part number 030 1234 567", "SSN: 123-45-6789", "Lot 123-45-6789"])

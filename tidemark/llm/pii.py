@@ -74,17 +74,36 @@ CHECKS = {
 }
 
 
-def _confirmed(kind: Kind, rank: int) -> str:
-    """Spans of one kind, from its matches and the gaps around them.
+#: Matches that are placed one after another; appending copies a list, so long lists are made of such blocks.
+BLOCK = 256
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with a name for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _placed(kind: Kind) -> str:
+    """Every match of one kind with its start and the text before it, from the matches and the gaps around them.
 
     A match starts where the gaps and matches before it end, counted in code points.
     """
     found, gap = f"m.{kind.name}_found", f"m.{kind.name}_gaps"
-    placed = f"""aggregate(arrays_zip({kind.name}_found, {kind.name}_gaps),
+    in_block = f"""aggregate(slice(matches, b, {BLOCK}),
         named_struct('at', 0, 'spans', CAST(array() AS array<struct<found: string, start: int, before: string>>)),
         (a, m) -> named_struct('at', a.at + length({gap}) + coalesce(length({found}), 0), 'spans', array_append(a.spans,
-            named_struct('found', {found}, 'start', a.at + length({gap}), 'before', right({gap}, {CONTEXT_CHARS})))),
-        a -> a.spans)"""
+            named_struct('found', {found}, 'start', a.at + length({gap}), 'before', right({gap}, {CONTEXT_CHARS})))))"""
+    blocks = _let("matches", f"arrays_zip({kind.name}_found, {kind.name}_gaps)",
+                  f"transform(sequence(1, size(matches), {BLOCK}), b -> {in_block})")
+    starts = "aggregate(blocks, array(0), (a, b) -> array_append(a, element_at(a, -1) + b.at))"
+    moved = ("flatten(transform(blocks, (b, i) -> transform(b.spans, m -> "
+             "named_struct('found', m.found, 'start', m.start + starts[i], 'before', m.before))))")
+    return _let("blocks", blocks, _let("starts", starts, moved))
+
+
+def _confirmed(kind: Kind, rank: int) -> str:
+    """Spans of one kind: the matches that pass its check and reach the least score."""
+    placed = _placed(kind)
     score = f"double({kind.score})"
     if kind.name in CONTEXT_WORDS:
         score += f" + CASE WHEN lower(m.before) RLIKE r'{CONTEXT_WORDS[kind.name]}' THEN {CONTEXT_SCORE} ELSE 0 END"
