@@ -64,6 +64,12 @@ def test_lines_like_brute_force(spark, seed):
     assert len(gone) > 40
 
 
+def test_missing_id_is_no_number(spark):
+    rows = [(None, "short one\nanother"), (-1, "short one\nanother"), (4, "short one\nanother")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == set(rows)
+
+
 def test_sentences_join_to_the_text():
     for text in ("", "One. Two!  Three\n\n four", "a " * 70 + "end. x", "...", "no end", " \n lead. "):
         assert "".join(sentence_spans.sentences(text)) == text

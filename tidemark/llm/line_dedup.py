@@ -30,7 +30,7 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Every line with its place and hashes.  A short line's hashes are its own, as it repeats nothing."""
     lines = keyed_texts(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("long_enough", F.length(F.trim("line")) >= min_chars)
-    own = [F.coalesce("doc_id", F.lit(-1)), F.col("text_key"), F.col("line_no")]
+    own = [F.isnull("doc_id"), F.col("doc_id"), F.col("text_key"), F.col("line_no")]  # hashing passes over NULL
     return lines.select(
         *KEY, "line_no", "line", "long_enough",
         F.when(F.col("long_enough"), F.xxhash64("line")).otherwise(F.xxhash64(*own)).alias("h1"),
