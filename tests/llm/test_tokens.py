@@ -24,9 +24,7 @@ ROWS = [(5, "Tide tables,  and\n\n more tides. " * 40), (1, None), (3, ""), (2,
 
 
 def direct(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
@@ -37,7 +35,7 @@ def test_words_add_up_to_the_whole_text(path):
     @settings(max_examples=400, deadline=None)
     @given(st.text(st.sampled_from(" \n\t\r\x0b\x1c\x85　 aAbz'sé́ΣÇ1 2.,!?<|>日"), max_size=40))
     def same(text):
-        assert np.frombuffer(fast.encode([text])[0], "<u4").tolist() == slow.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(fast.encode(text), "<u4").tolist() == slow.encode(text, add_special_tokens=False).ids
 
     same()
 

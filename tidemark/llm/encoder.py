@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 # Unicode white space, as tokenizers see it (Python's own \s also holds the separators U+001C to U+001F).
@@ -12,44 +13,69 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the space before it, or white space that belongs to no word.  Byte-level and word-end
 # tokenizers never merge across these borders, so the pieces' ids add up to the ids of the text.
 _PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Latin letters and ASCII signs after them; neither tokenizer merges the two.  An apostrophe may start an ending ('s).
+_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 64
 
 
-class WordCachedEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if it prints, else one from U+0100 on."""
+    printed = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printed]
+    return {byte: chr(256 + place) for place, byte in enumerate(others)}
+
+
+class WordCachedEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does without adding special tokens.
 
     Splitting a text into words and joining their ids is several times faster
-    than encoding the text, as most words were seen before.  The cache holds at
-    most ``CACHED_WORDS`` words beside those of the texts in hand.
+    than encoding the text, as most words were seen before; this dictionary
+    holds their ids.  New words of Latin letters go straight to the tokenizer's
+    vocabulary, others through all its steps, and texts that hold the string of
+    a special token are encoded whole.  At most ``CACHED_WORDS`` words are held
+    beside those of the text in hand.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        split = [_PIECES.findall(text) for text in texts]
-        if len(self._ids) > CACHED_WORDS:
-            self._ids.clear()
-        known = self._ids
-        fresh = list({word for words in split for word in words if word not in known})
-        for at in range(0, len(fresh), 10_000):
-            words = fresh[at:at + 10_000]
-            for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in fresh:
-            if len(word) > LONGEST_CACHED:
-                del known[word]
-        return encoded
+        self._model = self._tokenizer.model
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._letters = _byte_letters()
+        self._word_ends = bool(self._model.end_of_word_suffix)  # such vocabularies are lower case and without spaces
+
+    def _in_all_steps(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _letters_only(self, word: str) -> bytes:
+        if self._word_ends:
+            word = word.lstrip(" ").lower()
+        in_bytes = word.encode().decode("latin-1").translate(self._letters)
+        return array("I", [token.id for token in self._model.tokenize(in_bytes)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD(word)
+        if not plain:
+            ids = self._in_all_steps(word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            ids = self._letters_only(word)
+        if len(word) <= LONGEST_CACHED:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._special):
+            return self._in_all_steps(text)
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
 
 @functools.cache
