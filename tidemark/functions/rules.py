@@ -23,7 +23,8 @@ PLACEHOLDER_PRICE = 100000.0
 PLAUSIBLE_MIN, PLAUSIBLE_MAX = -10000.0, 50000.0
 
 
-def price_rules(market: Market = DEFAULT_MARKET) -> dict[str, Column]:
+def price_rules(market: Market = DEFAULT_MARKET, plausible: tuple[float, float] = (PLAUSIBLE_MIN, PLAUSIBLE_MAX)
+                ) -> dict[str, Column]:
     """The six price rules, in reporting order.  The longest day of the market bounds its periods."""
     price = F.col("price_nzd_mwh")
     is_placeholder = F.abs(price) == F.lit(PLACEHOLDER_PRICE)
@@ -34,7 +35,7 @@ def price_rules(market: Market = DEFAULT_MARKET) -> dict[str, Column]:
         "price_present": price.isNotNull(),
         "not_placeholder": price.isNull() | ~is_placeholder,
         "price_plausible": price.isNull() | is_placeholder
-        | price.between(PLAUSIBLE_MIN, PLAUSIBLE_MAX),
+        | price.between(*plausible),
     }
 
 

@@ -12,7 +12,10 @@ greatest in version order (load time, source path, price).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_MARKET, Market
@@ -33,7 +36,8 @@ QUARANTINE_TABLE_SCHEMA = (
 )
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Write rows over the partitions they belong to; others stay as they are."""
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition)
@@ -95,48 +99,74 @@ def remove_staging(spark: SparkSession, path: str) -> None:
     files.delete(target, True)
 
 
-def merge_versions(spark: SparkSession, table_path: str, updates: DataFrame,
-                   staging_path: str, market: Market = DEFAULT_MARKET,
-                   with_changes: bool = False) -> tuple[int, int] | None:
-    """Merge ``updates`` (typed valid rows, any number per key) into the table.
+class MonthChange(NamedTuple):
+    """Keys that a merge added to a month, and keys whose row it replaced."""
+
+    month: date
+    inserted: int
+    replaced: int
+
+
+def _merged(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """Rows of both clean tables, of each key the later version, with ``change``: inserted, replaced or NULL."""
+    def version(side: str) -> Column:
+        return F.struct(*(F.col(f"{side}.{c}") for c in VERSION_ORDER))
+
+    is_new = F.col("old.ingested_at").isNull()
+    takes_over = F.coalesce(F.col("new.ingested_at").isNotNull() & (is_new | (version("new") > version("old"))), F.lit(False))
+    others = [c for c in CLEAN_COLUMNS if c not in PRICE_KEY]
+    return current.alias("old").join(newer.alias("new"), list(PRICE_KEY), "full").select(
+        *PRICE_KEY, *(F.when(takes_over, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in others),
+        F.when(takes_over, F.when(is_new, "inserted").otherwise("replaced")).alias("change"))
+
 
-    The merged months are written to ``staging_path`` in shared storage and then
-    copied over the table's partitions.  The copy replaces months one by one, so
-    a stop in it can leave months out of the table.  The staging folder is still
-    complete then: merging the same updates with the same folder again copies it
-    once more and reads nothing from the table.  With ``with_changes`` it returns
-    (keys added, keys whose kept row was replaced), which are zero for such a
-    repeated copy.
+def merge_versions(spark: SparkSession, table_path: str, updates: DataFrame, staging_path: str,
+                   market: Market = DEFAULT_MARKET) -> list[MonthChange]:
+    """Merge ``updates`` (typed valid rows, any number per key) into the table; returns the months it changed.
+
+    The merged months are written to ``staging_path`` in shared storage, and
+    those with changes are then copied over the table's partitions.  The copy
+    replaces months one by one, so a stop in it can leave months out of the
+    table.  The staging folder is still complete then: merging the same updates
+    with the same folder again copies it once more, reads nothing from the table
+    and returns the same changes.
     """
-    changes = (0, 0) if with_changes else None
     if not is_complete(spark, staging_path):
         # The touched months are a short list, used to read only their partitions.
         months = [r[0] for r in updates.select(month_start("trading_date")).distinct().collect()]
         if not months:
-            return changes
+            return []
         current = (spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
-                   .where(F.col(MONTH).isin(months)).select(*TYPED_COLUMNS))
-        if with_changes:
-            changes = _changes(latest_per_key(updates), current)
-        merged = add_interval_times(latest_per_key(current.unionByName(updates.select(*TYPED_COLUMNS))), market)
-        (_laid_out(merged.withColumn(MONTH, month_start("trading_date")))
+                   .where(F.col(MONTH).isin(months)).select(*CLEAN_COLUMNS))
+        newer = add_interval_times(latest_per_key(updates.select(*TYPED_COLUMNS)), market)
+        (_laid_out(_merged(current, newer).withColumn(MONTH, month_start("trading_date")))
          .write.mode("overwrite").partitionBy(MONTH).parquet(staging_path))
-    staged = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(staging_path)
-    _dynamic_overwrite(staged, table_path, MONTH)
+    staged = spark.read.schema(f"{CLEAN_TABLE_SCHEMA}, change STRING").parquet(staging_path)
+    counts = staged.where("change IS NOT NULL").groupBy(MONTH).agg(
+        *(F.count_if(F.col("change") == kind) for kind in ("inserted", "replaced"))).orderBy(MONTH)
+    changes = [MonthChange(*row) for row in counts.collect()]
+    if changes:
+        overwrite_partitions(staged.where(F.col(MONTH).isin([c.month for c in changes])).drop("change"), table_path, MONTH)
     return changes
 
 
-def _changes(batch: DataFrame, current: DataFrame) -> tuple[int, int]:
-    """Keys the batch adds, and keys whose kept row a strictly newer batch row replaces."""
-    version = F.struct(*[F.col(c) for c in VERSION_ORDER])
-    old = current.select(*PRICE_KEY, version.alias("_old"))
-    row = (batch.select(*PRICE_KEY, version.alias("_new"))
-           .join(old, list(PRICE_KEY), "left")
-           .agg(F.count_if(F.col("_old").isNull()).alias("added"),
-                F.count_if(F.col("_old").isNotNull() & (F.col("_new") > F.col("_old")))
-                .alias("replaced"))
-           .first())
-    return int(row["added"]), int(row["replaced"])
+def replace_partitions(spark: SparkSession, table_path: str, partition: str, values: list, rows: DataFrame,
+                       staging_path: str) -> None:
+    """Let the partitions with these values hold exactly ``rows``; others stay as they are.
+
+    ``rows`` may be read from the table, as they are first written to
+    ``staging_path``.  After a stop the same call with the same folder goes on.
+    """
+    if not values:
+        return
+    if not is_complete(spark, staging_path):
+        rows.write.mode("overwrite").partitionBy(partition).parquet(staging_path)
+    staged = spark.read.schema(rows.schema).parquet(staging_path)
+    overwrite_partitions(staged, table_path, partition)
+    left = {str(r[0]) for r in staged.select(partition).distinct().collect()}
+    for value in sorted({str(v) for v in values} - left):
+        # Overwriting leaves partitions without new rows alone, so these are emptied one by one.
+        staged.drop(partition).limit(0).write.mode("overwrite").parquet(f"{table_path}/{partition}={value}")
 
 
 def write_rejects(rejects: DataFrame, path: str, batch_key: str) -> None:
@@ -147,4 +177,10 @@ def write_rejects(rejects: DataFrame, path: str, batch_key: str) -> None:
     exactly as often as it was delivered.
     """
     out = rejects.select(*QUARANTINE_COLUMNS).withColumn("stream_batch", F.lit(batch_key))
-    _dynamic_overwrite(out, path, "stream_batch")
+    overwrite_partitions(out, path, "stream_batch")
+
+
+def write_log(spark: SparkSession, row: dict, schema: str, path: str) -> None:
+    """Write the log row of one batch, in place of an earlier one of the same ``stream_batch``."""
+    names = [field.name for field in spark.createDataFrame([], schema).schema]
+    overwrite_partitions(spark.createDataFrame([tuple(row[name] for name in names)], schema), path, "stream_batch")

@@ -8,6 +8,7 @@ A folder holds one Parquet table per name (``<folder>/<name>.parquet``):
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_PRICE_COLUMNS = (
     "TradingDate",
@@ -21,6 +22,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+WITHDRAWN_SCHEMA = "source_file STRING, file_key STRING"
+
+
+def without_withdrawn(raw: DataFrame, withdrawn_path: str) -> DataFrame:
+    """Raw rows but those of withdrawn files.
+
+    The raw table only grows, so withdrawn files are listed beside it and left out by its readers.
+    """
+    files = raw.sparkSession.read.schema(WITHDRAWN_SCHEMA).parquet(withdrawn_path)
+    return raw.join(files.select(F.col("source_file").alias("_source_file")), "_source_file", "left_anti").select(*raw.columns)
+
+
 def price_rows(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "price_rows")
 
