@@ -144,3 +144,16 @@ def test_lake_coverage_counts(spark):
     assert (r.site_code, r.days, r.missing_days, r.repeated_days) == ("ABC", 2, 2, 1)
     assert r.first_date.isoformat() == "2024-01-01"
     assert F is not None
+
+
+def test_only_decimal_numerals_are_coordinates_and_storage(spark):
+    # Made-up records for the test, with the least integer as a flag.
+    records = [("QQZ0110", "-2147483648", "5d", "0x1p3"), ("QQZ0110", "-1", "7", "8"), ("QQZ0220", "-2147483648", "1.5", "2e2")]
+    grid = spark.createDataFrame([(code, flag, "NI", "Z", "R", "D", e, n) for code, flag, e, n in records],
+                                 "poccode string, currentflag string, island string, zone string, networkreportingregion string, "
+                                 "description string, nztmeasting string, nztmnorthing string")
+    got = {r.poc: (r.nztm_easting, r.nztm_northing) for r in dimensions.resolve_grid_points(grid).collect()}
+    assert got == {"QQZ0110": (7.0, 8.0), "QQZ0220": (1.5, 200.0)}
+    readings = spark.createDataFrame([("2024-01-01", "5f", "5d", "1", "QQA_Storage_"), ("2024-01-02", "5f", " 5 ", "1", "QQA_Storage_")],
+                                     "readingdate string, lakelevelmetres string, activestoragemm3 string, qualitycode string, _source_file string")
+    assert [(r.date.day, r.lake_level_m, r.storage_mm3) for r in dimensions.lake_readings(readings).collect()] == [(2, None, 5.0)]

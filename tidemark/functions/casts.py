@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A calendar date written exactly as yyyy-mm-dd.
 ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# A decimal numeral, or one of the words for values that aren't finite.  Java's own parser also takes 5d or 0x1p3.
-NUMERAL_PATTERN = r"\A\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(inity)?))\s*\z"
+# What Java's parser takes beside decimal numerals and the words for infinity and NaN: 5d, 5f and 0x1p3.
+NOT_DECIMAL = "[dDxX]|[0-9.][fF]"
 
 
 def as_col(c: str | Column) -> Column:
@@ -34,4 +34,4 @@ def iso_date(c: str | Column) -> Column:
 def number(c: str | Column) -> Column:
     """The double written as a decimal numeral, or NULL for anything else."""
     text = as_col(c)
-    return F.when(text.rlike(NUMERAL_PATTERN), text.try_cast("double"))
+    return F.when(~text.rlike(NOT_DECIMAL), text.try_cast("double"))

@@ -23,12 +23,20 @@ PLACEHOLDER_PRICE = 100000.0
 PLAUSIBLE_MIN, PLAUSIBLE_MAX = -10000.0, 50000.0
 
 
+class PriceRules(dict[str, Column]):
+    """Named rules, and one cheaper condition that holds where all of them do."""
+
+    def __init__(self, rules: Mapping[str, Column], together: Column):
+        super().__init__(rules)
+        self.together = together
+
+
 def price_rules(market: Market = DEFAULT_MARKET, plausible: tuple[float, float] = (PLAUSIBLE_MIN, PLAUSIBLE_MAX)
-                ) -> dict[str, Column]:
+                ) -> PriceRules:
     """The six price rules, in reporting order.  The longest day of the market bounds its periods."""
     price = F.col("price_nzd_mwh")
     is_placeholder = F.abs(price) == F.lit(PLACEHOLDER_PRICE)
-    return {
+    rules = {
         "date_present": F.col("trading_date").isNotNull(),
         "period_in_range": F.col("trading_period").between(1, market.accepted_day_periods[-1]),
         "poc_format": F.col("poc").rlike(POC_PATTERN),
@@ -37,6 +45,11 @@ def price_rules(market: Market = DEFAULT_MARKET, plausible: tuple[float, float]
         "price_plausible": price.isNull() | is_placeholder
         | price.between(*plausible),
     }
+    # A plausible price is present.  Spark parses the price anew for each mention of it in a filter.
+    together = rules["date_present"] & rules["period_in_range"] & rules["poc_format"] & price.between(*plausible)
+    if plausible[0] <= -PLACEHOLDER_PRICE or plausible[1] >= PLACEHOLDER_PRICE:
+        together &= ~is_placeholder
+    return PriceRules(rules, together)
 
 
 PRICE_RULE_NAMES = (
@@ -63,6 +76,8 @@ def passes_all(rules: Mapping[str, RuleSpec]) -> Column:
     A plain conjunction short-circuits and builds no array, so selecting the
     valid rows, by far the most common case, stays cheap.
     """
+    if isinstance(rules, PriceRules):
+        return F.coalesce(rules.together, F.lit(False))
     out = None
     for cond in rules.values():
         c = F.coalesce(_condition(cond), F.lit(False))

@@ -74,3 +74,25 @@ def monthly_quantiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
             .agg(q.alias("_q"), F.count(F.lit(1)).alias("periods"))
             .select("poc", "month", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p95"), "periods"))
+
+
+#: Items that a stored summary keeps of each scale of its prices; the rank error is about 0.4 % of n with 1,000.
+SUMMARY_ITEMS = 1000
+
+
+def price_summaries(clean: DataFrame) -> DataFrame:
+    """``poc, month, periods, summary``: a quantile sketch of each node's prices in each month, of bounded size."""
+    return clean.groupBy("poc", month_start("trading_date").alias("month")).agg(
+        F.count("*").alias("periods"), F.kll_sketch_agg_double(PRICE, F.lit(SUMMARY_ITEMS)).alias("summary"))
+
+
+def yearly_quantiles(summaries: DataFrame) -> DataFrame:
+    """5th, 50th and 95th percentile prices of each node and year and, as scope ALL, of all nodes together.
+
+    They come from merged summaries alone, and each is one of the prices.
+    """
+    merged = (summaries.select(F.explode(F.array("poc", F.lit("ALL"))).alias("scope"), F.year("month").alias("year"), "periods", "summary")
+              .groupBy("scope", "year")
+              .agg(F.kll_merge_agg_double("summary", F.lit(SUMMARY_ITEMS)).alias("summary"), F.sum("periods").alias("periods")))
+    return merged.select("scope", "year", *(F.kll_sketch_get_quantile_double("summary", F.lit(q)).alias(name)
+                                            for name, q in (("p05", 0.05), ("p50", 0.5), ("p95", 0.95))), "periods")

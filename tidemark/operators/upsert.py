@@ -49,11 +49,13 @@ def create_if_absent(spark: SparkSession, path: str, schema: str, partition: str
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition).parquet(path)
 
 
-def read_clean_table(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
-    """The clean table without its layout column; with ``since`` only the months from that date's on are read."""
+def read_clean_table(spark: SparkSession, path: str, since: str | None = None, months: list[date] | None = None) -> DataFrame:
+    """The clean table without its layout column: all of it, the months from that of ``since`` on, or the given ``months``."""
     rows = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
     if since is not None:
         rows = rows.where(F.col(MONTH) >= F.lit(since[:7] + "-01").cast("date"))
+    if months is not None:
+        rows = rows.where(F.col(MONTH).isin(months))
     return rows.select(*CLEAN_COLUMNS)
 
 
@@ -183,4 +185,4 @@ def write_rejects(rejects: DataFrame, path: str, batch_key: str) -> None:
 def write_log(spark: SparkSession, row: dict, schema: str, path: str) -> None:
     """Write the log row of one batch, in place of an earlier one of the same ``stream_batch``."""
     names = [field.name for field in spark.createDataFrame([], schema).schema]
-    overwrite_partitions(spark.createDataFrame([tuple(row[name] for name in names)], schema), path, "stream_batch")
+    overwrite_partitions(spark.createDataFrame([tuple(row.get(name) for name in names)], schema), path, "stream_batch")

@@ -16,7 +16,7 @@ from tidemark.operators import benchmarks, dimensions, episodes, history, lineag
 from tidemark.session import new_workspace
 from tidemark.sources import tables
 from tidemark.sources.csv import with_clean_columns
-from tidemark.sources.delivered_text import delivered_prices, files_set_aside
+from tidemark.sources.delivered_text import delivered_prices, files_set_aside, recovered_prices, unrecovered_files
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -343,3 +343,32 @@ def load_price_text(spark: SparkSession, folder: str) -> DataFrame:
     files_set_aside(files).write.parquet(f"{workspace}/set_aside")
     delivered_prices(files).write.parquet(f"{workspace}/raw_prices")
     return spark.read.parquet(f"{workspace}/raw_prices")
+
+
+def recover_set_aside_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files that ``load_price_text`` set aside wherever their columns can be told; the rest is listed with the reason."""
+    files, workspace = tables.table(spark, folder, "price_files"), new_workspace(spark, "recovered-text")
+    unrecovered_files(files).write.parquet(f"{workspace}/set_aside")
+    delivered_prices(files).write.parquet(f"{workspace}/raw_prices")
+    append_new_files(recovered_prices(files), f"{workspace}/raw_prices")
+    loaded = files_set_aside(files).select(F.col("file_path").alias("_source_file"))
+    raw = spark.read.parquet(f"{workspace}/raw_prices")
+    return raw.join(loaded, "_source_file", "left_semi").select(*raw.columns)
+
+
+def append_new_files(rows: DataFrame, raw_path: str) -> None:
+    """Append the rows of those files that the raw table has no rows of."""
+    present = rows.sparkSession.read.parquet(raw_path).select("_source_file").distinct()
+    rows.join(present, "_source_file", "left_anti").select(*rows.columns).write.mode("append").parquet(raw_path)
+
+
+def monthly_prices_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly benchmark report as it stood after each load."""
+    return history.monthly_prices_as_known(raw_prices(spark, folder))
+
+
+def stored_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of each node's prices in each month, and answer yearly quantiles from the summaries."""
+    path = new_workspace(spark, "price-summaries")
+    nodes.price_summaries(clean(spark, folder)).write.parquet(path)
+    return nodes.yearly_quantiles(spark.read.parquet(path))

@@ -2,11 +2,13 @@
 
 Each correction gets a new ``staging`` folder in shared storage.  After a stop,
 the same call with the same folder goes on where it was.  No load may run meanwhile.
+With a ``log_path`` the months that change are noted there for the analytic tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tidemark.functions.rules import RuleSpec, failed_rules, price_rules
 from tidemark.operators import upsert
 from tidemark.operators.prices import (PRICE_KEY, TYPED_COLUMNS, VERSION_ORDER, add_interval_times, latest_per_key, valid_prices)
 from tidemark.sources.tables import WITHDRAWN_SCHEMA, without_withdrawn
+from tidemark.streaming.update import LOG_SCHEMA
 
 
 def _values(rows: DataFrame, column: str) -> list:
@@ -30,8 +33,16 @@ def _staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _log_months(spark: SparkSession, months: list, staging: str, log_path: str | None) -> None:
+    """Let the load log tell which months a correction changed; its row has no load time and no figures."""
+    if log_path and months:
+        row = {"months": [(month, 0, 0) for month in months], "stream_batch": f"correction-{sha1(staging.encode()).hexdigest()}"}
+        upsert.write_log(spark, row, LOG_SCHEMA, log_path)
+
+
 def withdraw_price_file(spark: SparkSession, source_file: str, raw_path: str, withdrawn_path: str, clean_path: str,
-                        quarantine_path: str, staging: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+                        quarantine_path: str, staging: str, market: Market = DEFAULT_MARKET,
+                        log_path: str | None = None) -> DataFrame:
     """Take a file's rows out of the raw, clean and quarantine tables and restore the prices it had replaced.
 
     Returns a row for each key whose clean row came from the file: its
@@ -56,6 +67,7 @@ def withdraw_price_file(spark: SparkSession, source_file: str, raw_path: str, wi
     kept = clean.where(F.col(upsert.MONTH).isin(months) & ~is_withdrawn)
     upsert.replace_partitions(spark, clean_path, upsert.MONTH, months, kept.unionByName(
         restored.where("source_file IS NOT NULL").select(*kept.columns)), f"{staging}/clean")
+    _log_months(spark, months, staging, log_path)
 
     rejects = spark.read.schema(upsert.QUARANTINE_TABLE_SCHEMA).parquet(quarantine_path)
     batches = _values(_staged(spark, rejects.where(is_withdrawn).select("stream_batch").distinct(), f"{staging}/batches"), "stream_batch")
@@ -66,7 +78,7 @@ def withdraw_price_file(spark: SparkSession, source_file: str, raw_path: str, wi
 
 
 def reprocess_quarantine(spark: SparkSession, rules: Mapping[str, RuleSpec], clean_path: str, quarantine_path: str,
-                         staging: str, market: Market = DEFAULT_MARKET) -> DataFrame:
+                         staging: str, market: Market = DEFAULT_MARKET, log_path: str | None = None) -> DataFrame:
     """Check the quarantine against loosened rules and move the rows that now pass into the clean table.
 
     Returns a row for each key with released rows: how many, the clean price
@@ -83,7 +95,8 @@ def reprocess_quarantine(spark: SparkSession, rules: Mapping[str, RuleSpec], cle
     # Fewer reasons can be left for rows that stay, too.
     batches = _values(_staged(spark, rejects.where("now != failed_rules").select("stream_batch").distinct(), f"{staging}/batches"), "stream_batch")
 
-    upsert.merge_versions(spark, clean_path, released.select(*TYPED_COLUMNS), f"{staging}/clean", market)
+    changes = upsert.merge_versions(spark, clean_path, released.select(*TYPED_COLUMNS), f"{staging}/clean", market)
+    _log_months(spark, [c.month for c in changes], staging, log_path)
     stay = rejects.where(F.col("stream_batch").isin(batches) & (F.size("now") > 0))
     upsert.replace_partitions(spark, quarantine_path, "stream_batch", batches,
                               stay.withColumn("failed_rules", F.col("now")).drop("now"), f"{staging}/quarantine")
