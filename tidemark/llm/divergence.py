@@ -22,7 +22,7 @@ SHARES = 1_000_000_000
 #: Counts that a task holds before it adds up equal terms and hands them on.
 HELD_COUNTS = 1_000_000
 #: Counts in a shard, and numbers in a matrix, at most about so many.
-SHARD_COUNTS = 20_000
+SHARD_COUNTS = 100_000
 MATRIX = 1 << 20
 
 
@@ -77,11 +77,12 @@ def term_counts(docs: DataFrame, least_documents: int) -> DataFrame:
 
     texts = docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("text", "lang", "source")))
     parts = texts.mapInArrow(partial, "lang string, source string, term string, n long, docs long")
-    # Dealt by term, so one shuffle serves the sums by source and those over all sources.
-    term = Window.partitionBy("lang", "term")
+    # Dealt by term, so one shuffle serves the sums by source and those over all sources, and one order both windows.
+    term = Window.partitionBy("lang", "term").orderBy("source")
+    whole = term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (parts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-            .withColumn("all_docs", F.sum("docs").over(term)).filter((F.col("all_docs") >= least_documents) | (F.col("term") == ""))
-            .select("lang", "source", "term", "n", ((F.row_number().over(term.orderBy("source")) == 1) & (F.col("term") != "")).alias("leads")))
+            .withColumn("all_docs", F.sum("docs").over(whole)).filter((F.col("all_docs") >= least_documents) | (F.col("term") == ""))
+            .select("lang", "source", "term", "n", ((F.row_number().over(term) == 1) & (F.col("term") != "")).alias("leads")))
 
 
 def _shares(counts, totals):
