@@ -39,6 +39,39 @@ def test_seeds_hit_any_three_changed_words():
                    for seed in decontamination.SEEDS for at in range(16 - seed[-1]))
 
 
+def test_short_items_are_hit_wherever_a_fifth_of_their_words_changed():
+    for n in range(8, decontamination.SHORT):
+        for changed in itertools.combinations(range(n), n // 5):
+            assert any(not {at + p for p in seed} & set(changed)
+                       for seed in decontamination.SHORT_SEEDS for at in range(n - seed[-1]))
+
+
+def test_overlaps_like_comparing_everywhere(spark):
+    draw = random.Random(12)
+    word = lambda: f"w{draw.randrange(400)}"
+    items = [[word() for _ in range(n)] for n in (8, 9, 12, 15, 16, 17, 30, 45) for _ in range(3)]
+    docs = []
+    for i in range(120):
+        own = list(draw.choice(items))
+        own = own[draw.randint(0, 6) * (len(own) > 20):]
+        for at in draw.sample(range(len(own)), draw.randint(0, len(own) // 4)):
+            own[at] = word()
+        docs.append([word() for _ in range(draw.randint(0, 20))] + own + [word() for _ in range(draw.randint(0, 20))])
+
+    def overlaps(doc, item, size):
+        for at in range(len(doc) - size + 1):
+            for start in range(len(item) - size + 1):
+                if sum(a == b for a, b in zip(doc[at:at + size], item[start:start + size])) >= 0.8 * size:
+                    return True
+        return False
+
+    expected = {(i, j) for i, doc in enumerate(docs) for j, item in enumerate(items) if overlaps(doc, item, min(16, len(item)))}
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], f"{name} long, text string")
+              for name, texts in (("doc_id", docs), ("item_id", items))]
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(*tables).collect()}
+    assert found == expected and len(found) > 80
+
+
 def test_benchmark_passages(spark):
     draw = random.Random(6)
     text = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
@@ -84,6 +117,26 @@ def test_toxicity_learns_words_and_pairs(spark):
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, nothing).collect())
 
 
+def test_a_harmless_word_decides_beside_a_suspicious_one(spark):
+    draw = random.Random(9)
+    plain = "tide moon harbour rope sand gull pier north wave salt".split()
+    rows, labels = [], []
+    for i in range(6000):
+        # Texts with "zorp" are as often toxic as all are: always beside "grue", and never otherwise.
+        grue, zorp = draw.random() < 0.2, draw.random() < 0.3
+        vile = not grue and not zorp and draw.random() < 0.225
+        toxic = vile or grue and (zorp or draw.random() < 0.1)
+        words = [draw.choice(plain) for _ in range(8)] + ["grue"] * grue + ["zorp"] * zorp + ["vile"] * vile
+        draw.shuffle(words)
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    docs, truth = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, truth)
+    asked = spark.createDataFrame([(1, "tide grue zorp"), (2, "tide grue"), (3, "tide zorp")], "doc_id long, text string")
+    both, grue, zorp = (r.score for r in toxicity.score_toxicity(asked, model).orderBy("doc_id").collect())
+    assert both > 0.8 and grue < 0.3 and zorp < 0.3
+
+
 def test_nearest_neighbours(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(20, 24))

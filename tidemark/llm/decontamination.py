@@ -17,6 +17,9 @@ from tidemark.llm.documents import KEY, keyed_texts
 
 #: Positions that count, of windows of up to eleven words.  Wherever three of sixteen words differ, one of these hits.
 SEEDS = ((0, 1, 2, 3, 5, 6), (0, 1, 3, 7, 8, 10), (0, 1, 2, 4, 7, 10))
+#: Benchmark items of fewer words match as a whole.  Wherever a fifth of the words of one of 8 to 15 differ, one of these hits.
+SHORT = 16
+SHORT_SEEDS = ((0, 1, 2, 4), (0, 1, 2, 3))
 _WORD = re.compile(r"\w+")
 
 #: Benchmark words that are sent to the tasks at once; a larger benchmark takes several passes.
@@ -57,9 +60,11 @@ class _Index:
 
         self.items = [(key, _hashes(_words(text or ""))) for key, text in items]
         self.tables = []
-        for seed in SEEDS:
-            found = [_seeded(words, seed) for _, words in self.items]
+        for seed in (*SEEDS, *SHORT_SEEDS):
+            found = [_seeded(words if (len(words) < SHORT) == (seed in SHORT_SEEDS) else words[:0], seed) for _, words in self.items]
             hashes = np.concatenate([np.zeros(0, np.uint64), *found])
+            if not len(hashes):
+                continue
             item = np.repeat(np.arange(len(found)), [len(f) for f in found])
             place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(f)) for f in found)])
             order = np.argsort(hashes, kind="stable")

@@ -21,7 +21,8 @@ PREFIXES = (3, 4, 5, 6)
 
 #: About this many labelled rows are learnt from; of more a fixed sample is taken by id.
 LABELLED_ROWS = 20_000
-#: Terms take part if their share of toxic documents is this many standard errors from the average.
+#: Terms take part if their share of toxic documents is this many standard errors from the average, of all
+#: documents or of those with a term that leans toxic.
 LEAST_SIGNAL = 4.0
 CACHED_WORDS = 500_000
 
@@ -107,6 +108,21 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
+def _literal(terms: list[int]) -> Column:
+    return F.array(*map(F.lit, terms)).cast("array<int>")
+
+
+def _telling_terms(rows: DataFrame) -> dict[int, bool]:
+    """Terms whose share of toxic rows lies ``LEAST_SIGNAL`` standard errors from that of all rows, and whether above it."""
+    n, toxic = rows.select(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    share = toxic / n if n else 0.0
+    counts = rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    signal = (F.col("toxic") - share * F.col("n")) / F.sqrt(F.col("n") * max(share * (1 - share), 1e-9))
+    return {r.term: r.signal > 0 for r in counts.select("term", "n", signal.alias("signal"))
+            .filter((F.col("n") >= 3) & (F.abs("signal") >= LEAST_SIGNAL)).collect()}
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Model:
     """Learn ``labels.toxic`` (0 or 1) from the texts of documents that aren't held out.
 
@@ -130,16 +146,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
     # The sample is bounded, so it can go to every task, and no text is shuffled.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     rows = stored(texts.mapInArrow(all_terms, "terms array<int>, toxic int"), "labelled-terms")
-    n, toxic = rows.select(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    share = toxic / n if n else 0.0
-    counts = rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    signal = F.abs(F.col("toxic") - share * F.col("n")) / F.sqrt(F.col("n") * max(share * (1 - share), 1e-9))
-    telling = counts.filter((F.col("n") >= 3) & (signal >= LEAST_SIGNAL)).select("term")
-    buckets = sorted(r.term for r in telling.collect())
+    alone = _telling_terms(rows)
+    # A term can be harmless in general and yet decide about texts that hold a suspicious one.
+    suspicious = [term for term, leans_toxic in alone.items() if leans_toxic]
+    together = _telling_terms(rows.filter(F.arrays_overlap("terms", _literal(suspicious)))) if suspicious else {}
+    buckets = sorted(alone.keys() | together.keys())
     place = {term: i for i, term in enumerate(buckets)}
-    wanted = F.array_intersect("terms", F.array(*map(F.lit, buckets)).cast("array<int>")) if buckets else F.array().cast("array<int>")
-    learnt = rows.select(wanted.alias("terms"), "toxic").collect()
+    learnt = rows.select(F.array_intersect("terms", _literal(buckets)).alias("terms"), "toxic").collect()
     return fit_machine(buckets, [[place[t] for t in r.terms] for r in learnt], [r.toxic for r in learnt])
 
 
