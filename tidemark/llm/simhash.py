@@ -250,5 +250,7 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: i
             .select("first.doc_id", "first.text_key"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("own_key"))
     found = rows.join(kept, F.expr("row.doc_id <=> doc_id AND own_key = text_key"), "left_semi")
-    once = found.groupBy(F.col("row.doc_id").alias("id"), "own_key").agg(F.first("row").alias("row"))
+    # Rows equal in id and text are told apart by their other columns.
+    others = F.to_json(F.struct(*(F.col("row")[c].alias(c) for c in docs.columns if c != "text")))
+    once = found.groupBy(F.col("row.doc_id").alias("id"), "own_key").agg(F.min_by("row", others).alias("row"))
     return once.select("row.*")
