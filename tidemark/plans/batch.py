@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_MARKET, Market
 from tidemark.functions.names import clean_columns
-from tidemark.operators import benchmarks, dimensions, episodes, history, lineage, nodes, prices, quality, storage
+from tidemark.operators import (benchmarks, dimensions, episodes, forecast, history, lineage, nodes, prices, quality, storage,
+                                zones)
 from tidemark.session import new_workspace
 from tidemark.sources import tables
 from tidemark.sources.csv import with_clean_columns
@@ -350,18 +351,12 @@ def recover_set_aside_files(spark: SparkSession, folder: str) -> DataFrame:
     files, workspace = tables.table(spark, folder, "price_files"), new_workspace(spark, "recovered-text")
     unrecovered_files(files).write.parquet(f"{workspace}/set_aside")
     delivered_prices(files).write.parquet(f"{workspace}/raw_prices")
-    append_new_files(recovered_prices(files), f"{workspace}/raw_prices")
+    tables.append_new_files(recovered_prices(files), f"{workspace}/raw_prices")
     loaded = files_set_aside(files).select(F.col("file_path").alias("_source_file"))
     raw = spark.read.parquet(f"{workspace}/raw_prices")
     return raw.join(loaded, "_source_file", "left_semi").select(*raw.columns)
 
 
-def append_new_files(rows: DataFrame, raw_path: str) -> None:
-    """Append the rows of those files that the raw table has no rows of."""
-    present = rows.sparkSession.read.parquet(raw_path).select("_source_file").distinct()
-    rows.join(present, "_source_file", "left_anti").select(*rows.columns).write.mode("append").parquet(raw_path)
-
-
 def monthly_prices_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly benchmark report as it stood after each load."""
     return history.monthly_prices_as_known(raw_prices(spark, folder))
@@ -372,3 +367,13 @@ def stored_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     path = new_workspace(spark, "price-summaries")
     nodes.price_summaries(clean(spark, folder)).write.parquet(path)
     return nodes.yearly_quantiles(spark.read.parquet(path))
+
+
+def price_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zones of nodes whose prices stay together."""
+    return zones.price_zones(clean(spark, folder))
+
+
+def storage_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's benchmark price next to what lake storage, season and trend of earlier years led to expect."""
+    return forecast.price_forecast(daily_price_vs_storage(spark, folder))
