@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import new_workspace
-
 #: Documents are told apart by id and text, so rows with equal ids but other texts stay apart
 #: and exact repeats of a row share every decision.
 KEY = ("doc_id", "text_key")
@@ -18,17 +16,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The frame written to shared storage and read again.
-
-    Later steps then don't depend on the executors that made it, and Spark can
-    split a frequent key of a join with it over tasks.
-    """
-    path = new_workspace(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def with_new_text(docs: DataFrame, changes: DataFrame, new_text: Column) -> DataFrame:
     """Documents with ``new_text`` where ``changes`` has a row for them; all columns stay.
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import KEY, keyed_texts, stored, with_new_text
+from tidemark.llm.documents import KEY, keyed_texts, with_new_text
+from tidemark.session import stored
 
 #: Up to this many lines with a likely near repeat are sent to every task; more are shuffled.
 BROADCAST_LINES = 1_000_000

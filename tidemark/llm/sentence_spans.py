@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import KEY, keyed_texts, stored, with_new_text
+from tidemark.llm.documents import KEY, keyed_texts, with_new_text
+from tidemark.session import stored
 
 _SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 _WORDS = re.compile(r"\S+\s*")

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.llm.components import connected_components
-from tidemark.llm.documents import keyed_texts, stored
+from tidemark.llm.documents import keyed_texts
+from tidemark.operators.components import connected_components
+from tidemark.session import stored
 
 BITS = 64
 #: Bits that each level of the index adds to the shared pattern.
