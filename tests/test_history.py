@@ -131,3 +131,16 @@ def test_a_day_is_reported_with_the_batch_that_completes_it(spark):
     assert seen[0] == [("0220", "2024-04-08", 48, 1, 1)]
     assert seen[1] == sorted([*seen[0], ("0110", "2023-09-24", 46, 1, 2)])
     assert seen[2] == sorted([*seen[1], ("0110", "2024-04-07", 50, 1, 3)])
+
+
+def test_days_are_followed_in_one_state_for_each_month(spark):
+    ws = new_workspace(spark, "test-month-state")
+    raw = ("TradingDate string, TradingPeriod string, PointOfConnection string, DollarsPerMegawattHour string, "
+           "_source_file string, _ingested_at timestamp")
+    # Made-up prices of three days in two months.
+    rows = [(date, str(p), "QQZ0110", "5", "/p", load(1)) for date in ("2024-05-30", "2024-05-31", "2024-06-01") for p in range(1, 49)]
+    spark.createDataFrame(rows, raw).write.parquet(f"{ws}/raw")
+    completeness.follow_completed_days(spark, f"{ws}/raw", f"{ws}/days", f"{ws}/ck")
+    found = spark.read.schema(completeness.COMPLETED_SCHEMA).parquet(f"{ws}/days").collect()
+    assert sorted(str(r.trading_date) for r in found) == ["2024-05-30", "2024-05-31", "2024-06-01"]
+    assert spark.read.format("statestore").load(f"{ws}/ck").count() == 2
