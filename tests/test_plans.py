@@ -32,9 +32,25 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_latest_version_is_reduced_before_the_shuffle(spark, sf001):
+    """No: the reduction follows the shuffle, as before it a task would have to sort all rows of the files it reads."""
     plan = _plan(batch.clean_prices(spark, sf001))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "WindowGroupLimit" in plan and "Final" in plan and "Partial" not in plan
 
 
 def test_lake_index_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(batch.lakes(spark, sf001))
+
+
+@pytest.mark.parametrize("name, step", [("clean_prices", "Sort"), ("colliding_periods", "Sort"), ("duplicate_deliveries", "HashAggregate")])
+def test_rows_are_dealt_out_before_they_are_held(spark, sf001, name, step):
+    """A task that reads files holds none of their rows, however many it reads."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(batch, name)(spark, sf001).explain()
+    below = out.getvalue().rpartition("Exchange hashpartitioning(")[2]
+    assert "FileScan" in below and step not in below
+
+
+def test_interval_times_look_the_zone_up_once(spark, sf001):
+    plan = _plan(batch.clean_prices(spark, sf001))
+    assert "from_utc_timestamp" in plan and "convert_timezone" not in plan and "make_timestamp" not in plan
