@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import utc_date
 from tidemark.operators.prices import PRICE_KEY, VERSION_ORDER
+from tidemark.session import dealt_by
 
 # Delivery month in a price file name: the six digits before _FinalEnergyPrices.
 FILE_MONTH_PATTERN = r"([0-9]{6})_FinalEnergyPrices"
@@ -52,8 +53,10 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Per file with repeats: distinct repeated rows and the extra copies.
 
     Grouping by every column treats NULLs as equal and compares text exactly.
+    Few rows are copies, so counting before the shuffle would hold nearly every
+    row that a task reads and save nothing.
     """
-    copies = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    copies = (dealt_by(raw, *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1))
     return (copies.groupBy(F.col("_source_file").alias("source_file"))
             .agg(F.count(F.lit(1)).alias("repeated_rows"),
