@@ -90,8 +90,10 @@ def reprocess_quarantine(spark: SparkSession, rules: Mapping[str, RuleSpec], cle
     key, version = list(PRICE_KEY), F.struct(*VERSION_ORDER)
     rejects = spark.read.schema(upsert.QUARANTINE_TABLE_SCHEMA).parquet(quarantine_path).withColumn("now", failed_rules(rules))
     before = upsert.read_clean_table(spark, clean_path).select(*key, F.col("price_nzd_mwh").alias("old_price"))
-    passed = rejects.where(F.size("now") == 0).select(*TYPED_COLUMNS)
-    released = _staged(spark, passed.join(before, key, "left"), f"{staging}/released")
+    passed = _staged(spark, rejects.where(F.size("now") == 0).select(*TYPED_COLUMNS), f"{staging}/passed")
+    # Few rows pass, so their keys are looked up in the clean table first; joined at once, all of it would be sorted.
+    held = before.join(passed.select(*key), key, "left_semi")
+    released = _staged(spark, passed.join(held, key, "left"), f"{staging}/released")
     # Fewer reasons can be left for rows that stay, too.
     batches = _values(_staged(spark, rejects.where("now != failed_rules").select("stream_batch").distinct(), f"{staging}/batches"), "stream_batch")
 
