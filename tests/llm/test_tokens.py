@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tidemark.llm import packing, token_files
+from tidemark.llm import encoder, packing, token_files
 from tidemark.llm.encoder import WordCachedEncoder
 from tidemark.session import new_workspace
 
@@ -40,6 +40,21 @@ def test_words_add_up_to_the_whole_text(path):
     same()
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_texts_encoded_together_as_alone(path, monkeypatch):
+    """However the texts are spaced, and with few words held."""
+    monkeypatch.setattr(encoder, "CACHED_WORDS", 5)
+    together, alone = WordCachedEncoder(path), WordCachedEncoder(path)
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.text(st.sampled_from(" \n  \t\x1f\x1c\x85aAbz'séΣ1.,日"), max_size=15), max_size=5))
+    def same(texts):
+        assert together.encode_all(texts) == [alone.encode(text) for text in texts]
+        assert len(together._older) <= 5 + 75
+
+    same()
+
+
 def test_token_files_round_trip(spark):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumnRenamed("x", "y")
     path = new_workspace(spark, "tokens")

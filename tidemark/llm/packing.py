@@ -164,8 +164,8 @@ def write_pieces(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, c
         end = np.array([end_id], dtype="<u4").tobytes()
         for keys, texts in groups_of_texts(batches):
             rows, data = [], []
-            for key, text in zip(keys, texts):
-                tokens = encoder(tokenizer_file).encode(text) + end
+            for key, tokens in zip(keys, encoder(tokenizer_file).encode_all(texts)):
+                tokens += end
                 for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
                     data.append(tokens[at:at + 4 * capacity])
                     length = len(data[-1]) // 4

@@ -35,7 +35,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         part, start = TaskContext.get().partitionId(), 0
         for ids, texts in groups_of_texts(batches):
-            tokens = [np.frombuffer(encoder(tokenizer_file).encode(text), dtype="<u4") for text in texts]
+            tokens = [np.frombuffer(own, dtype="<u4") for own in encoder(tokenizer_file).encode_all(texts)]
             lengths = np.array([len(x) + 1 for x in tokens], dtype=np.int64)
             ends = np.cumsum(lengths)
             flat = np.full(ends[-1], end_id, dtype=np.int32)
