@@ -95,6 +95,14 @@ def test_spans_like_brute_force(spark, seed):
     assert gone
 
 
+def test_texts_are_hashed_once(spark, monkeypatch):
+    plans, keep = [], sentence_spans.stored
+    monkeypatch.setattr(sentence_spans, "stored", lambda frame, name: (
+        plans.append(frame._jdf.queryExecution().executedPlan().toString()), keep(frame, name))[1])
+    sentence_spans.repeated_spans(spark.createDataFrame(corpus(1), SCHEMA), 2, 10)
+    assert sum("MapInArrow" in plan for plan in plans) == 1
+
+
 def test_shared_passage_goes_from_the_later_document(spark):
     passage = " ".join(f"Sentence number {i} of the shared passage has its words." for i in range(7))
     docs = spark.createDataFrame([(1, f"Own start. {passage} Own end."), (2, f"Other start here. {passage} Other end."),

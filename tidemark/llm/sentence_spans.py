@@ -107,8 +107,9 @@ def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 24)
                         names=[*KEY, "first", "sentences", "span"])
                     rows = []
 
-    found = (keyed_texts(docs).select(F.col("doc_id").cast("long"), "text_key", "text")
-             .mapInArrow(hashes, "doc_id long, text_key long, first int, sentences int, span long"))
+    # Hashing costs far more than reading the hashes again.
+    found = stored(keyed_texts(docs).select(F.col("doc_id").cast("long"), "text_key", "text")
+                   .mapInArrow(hashes, "doc_id long, text_key long, first int, sentences int, span long"), "spans")
     # Most spans occur once; of those nothing but the hash is dealt out for counting.
     repeated = stored(found.groupBy("span").count().filter("count > 1").select("span"), "repeated-spans")
     places = stored(found.join(repeated, "span"), "repeated-places")
